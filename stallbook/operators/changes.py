@@ -174,6 +174,21 @@ def line_membership_changes(order_lines, price_history, shop_orders, changes) ->
     return result
 
 
+def line_changes(order_lines, price_history, shop_orders, changes) -> ChangeResult:
+    """Every order-line change (insert, delete, status update) of the feed,
+    replayed per line key in seq order."""
+    ch = changes_for(changes, "order_lines", "insert", "delete", "update").select(
+        *_CHANGE_FIELDS, *LINE_KEY, "new_qty", "new_status"
+    )
+    ch = _flag(ch, price_history.select(*VERSION_KEY), VERSION_KEY, "version_exists")
+    ch = _flag(ch, shop_orders.select("order_id"), "order_id", "order_exists")
+    state = RP.touched(order_lines, ch, LINE_KEY)
+    res = RP.replay_rows(state, ch, LINE_KEY, RP.line_change_step, LINE_STATUS_OUTCOME, "order_lines")
+    result = _result(res, LINE_STATUS_OUTCOME, "order_lines", order_lines, ch, LINE_KEY)
+    result.extra = ch.select("seq", "op", "order_id", "order_exists")
+    return result
+
+
 def totals_of_orders(order_ids: DataFrame, lines, price_history, listings) -> DataFrame:
     """Totals (as order_totals defines them) for the given distinct order ids."""
     their_lines = distinct_rows(lines.join(order_ids, "order_id", "left_semi"))

@@ -218,6 +218,20 @@ def line_membership_step(rows: list[dict], ch: dict):
     return _outcome(ch, reason="operation_forbidden"), rows
 
 
+def line_change_step(rows: list[dict], ch: dict):
+    """Any order-line change: inserts and deletes by membership, updates by
+    the status workflow (on the distinct stored rows)."""
+    if ch["op"] != "update":
+        out, new = line_membership_step(rows, ch)
+        return dict(out, status=None, status_change_date=None, delivery_date=None), new
+    distinct = []
+    for r in rows:
+        if r not in distinct:
+            distinct.append(r)
+    out, new = line_status_step(distinct, ch)
+    return out, (new if out["accepted"] else rows)
+
+
 # ------------------------------------------------------------ batch driver
 
 

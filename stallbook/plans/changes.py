@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators import changes as CH
+from stallbook.operators.changes import totals_of_orders
 from stallbook.operators import pricing as P
 from stallbook.session import new_run_dir
 from stallbook.sources.tables import read_tables
@@ -98,3 +99,62 @@ def order_totals(spark: SparkSession, base: str) -> DataFrame:
     totals = spark.read.parquet(f"{run}/totals")
     P.with_totals(so, totals).write.mode("overwrite").parquet(f"{run}/shop_orders")
     return totals
+
+
+def apply_change_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Apply the whole feed: each change goes to its table's rule, tables are
+    rewritten as new snapshots and every refusal lands in one reject log.
+
+    Order-line changes run first (their fold covers inserts, deletes and the
+    status workflow together); ratings are then checked against the new
+    lines, and touched orders get their totals recomputed.  Returns one row
+    per distinct seq with its target, op, acceptance and reason.
+    """
+    from stallbook.operators.guards import guard_immutable
+    from stallbook.sources.feed import check_changes
+
+    t = read_tables(spark, base)
+    tc = t["table_changes"]
+    run = new_run_dir(spark, "apply_change_feed")
+
+    shape = check_changes(tc).select("seq", "target_table", "op", "reason")
+    malformed = shape.filter(F.col("reason").isNotNull())
+    forbidden = guard_immutable(tc).select("seq", "target_table", "op", "reason")
+    refused_early = malformed.unionByName(forbidden.join(malformed.select("seq"), "seq", "left_anti"))
+    refused_early.write.mode("overwrite").parquet(f"{run}/refused_early")
+    refused_early = spark.read.parquet(f"{run}/refused_early")
+    good = tc.join(refused_early.select("seq"), "seq", "left_anti")
+
+    lines = CH.line_changes(t["order_lines"], t["price_history"], t["shop_orders"], good)
+    line_run, line_out = write_change_result(spark, "apply_change_feed/lines", lines, "order_lines")
+    new_lines = spark.read.parquet(f"{line_run}/order_lines")
+    touched_orders = (
+        line_out.filter("accepted")
+        .join(good.select("seq", "order_id"), "seq")
+        .select("order_id")
+        .distinct()
+        .join(t["shop_orders"].select("order_id"), "order_id", "left_semi")
+    )
+    totals = totals_of_orders(touched_orders, new_lines, t["price_history"], t["listings"])
+    P.with_totals(t["shop_orders"], totals).write.mode("overwrite").parquet(f"{run}/shop_orders")
+
+    prices = CH.price_version_changes(t["price_history"], t["listings"], good)
+    _, price_out = write_change_result(spark, "apply_change_feed/prices", prices, "price_history")
+    ratings = CH.rating_changes(t["ratings"], new_lines, t["shop_orders"], good)
+    _, rating_out = write_change_result(spark, "apply_change_feed/ratings", ratings, "ratings")
+    complaints = CH.complaint_changes(t["complaints"], t["users"], t["employees"], t["shop_orders"], good)
+    _, complaint_out = write_change_result(spark, "apply_change_feed/complaints", complaints, "complaints")
+
+    decided = [o.select("seq", "accepted", "reason") for o in (line_out, price_out, rating_out, complaint_out)]
+    outcome = decided[0]
+    for o in decided[1:]:
+        outcome = outcome.unionByName(o)
+    early = refused_early.select("seq", F.lit(False).alias("accepted"), "reason")
+    log = (
+        outcome.unionByName(early)
+        .join(shape.select("seq", "target_table", "op"), "seq")
+        .select("seq", "target_table", "op", "accepted", "reason")
+    )
+    log.write.mode("overwrite").parquet(f"{run}/log")
+    spark.read.parquet(f"{run}/log").filter(~F.col("accepted")).write.mode("overwrite").parquet(f"{run}/rejected")
+    return spark.read.parquet(f"{run}/log")
