@@ -185,8 +185,18 @@ def delete_users(tables: dict[str, DataFrame], user_ids: DataFrame):
 PURGE_ORDER = ["listings", "price_history", "shop_orders", "order_lines", "ratings", "comments", "replies", "complaints"]
 
 
-def purge_round(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """One pass in parent-first order; missing employees are set to NULL."""
+def _checkpointed(name: str, df: DataFrame) -> DataFrame:
+    return df.checkpoint()
+
+
+def purge_round(tables: dict[str, DataFrame], materialize=_checkpointed) -> dict[str, DataFrame]:
+    """One pass in parent-first order; missing employees are set to NULL.
+
+    Each purged table is materialized (``materialize(name, df)``, a reliable
+    checkpoint by default) before its children are checked against it;
+    otherwise every child would carry its parents' whole plans, duplicated
+    at each place the reference graph joins up again.
+    """
     cur = dict(tables)
     for name in PURGE_ORDER:
         df = cur[name]
@@ -200,7 +210,7 @@ def purge_round(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
             parent = cur[ref.parent].select(*[F.col(p).alias(c) for p, c in zip(ref.parent_cols, cols)]).distinct()
             any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
             df = df.filter(any_null).unionByName(df.filter(~any_null).join(parent, cols, "left_semi"))
-        cur[name] = df
+        cur[name] = materialize(name, df)
     return cur
 
 

@@ -96,8 +96,7 @@ def purge_orphans(spark: SparkSession, base: str, max_rounds: int = 10) -> DataF
     initial = {n: start[n].count() for n in K.PURGE_ORDER}
     cur, sizes = start, dict(initial)
     for i in range(max_rounds):
-        nxt = K.purge_round(cur)
-        written = {n: _write(nxt[n], f"{run}/round{i}/{n}") if n in K.PURGE_ORDER else nxt[n] for n in nxt}
+        written = K.purge_round(cur, lambda n, df, i=i: _write(df, f"{run}/round{i}/{n}"))
         new_sizes = {n: written[n].count() for n in K.PURGE_ORDER}
         cleared = written["complaints"].filter(F.col("employee_id").isNull()).count() != cur["complaints"].filter(
             F.col("employee_id").isNull()
