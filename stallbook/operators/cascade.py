@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.sources.tables import LINE_KEY, REFERENCES, SOURCE_TABLES
+from stallbook.sources.tables import LINE_KEY, REFERENCES
 
 BROADCAST_ROWS = 1_000_000
 
@@ -213,5 +213,3 @@ def purge_round(tables: dict[str, DataFrame], materialize=_checkpointed) -> dict
         cur[name] = materialize(name, df)
     return cur
 
-
-SOURCE = SOURCE_TABLES

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from stallbook.operators.checks import broken_rules, row_rules
 from stallbook.sources.tables import KEYS, LINE_KEY, REFERENCES, VERSION_KEY
 
-REJECT_COLUMNS = ["step", "rules"]
-
 
 def split_table(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame]):
     """Backfill rules for one table: returns ``(accepted, rejected)``.
@@ -66,17 +64,6 @@ def split_table(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame
     return accepted, rejected
 
 
-LINE_RULES = [
-    "not_null:shop_name",
-    "not_null:product_id",
-    "not_null:price_start",
-    "not_null:order_id",
-    "not_null:qty",
-    "not_null:status",
-    "not_null:status_change_date",
-]
-
-
 def validate_order_lines(order_lines: DataFrame, price_history: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Every order line (repeats kept) tagged with the sorted rules it breaks."""
     from stallbook.operators.checks import length_rules, not_null_rules, range_rules, status_rules

@@ -4,13 +4,11 @@ Whether a change is accepted can depend on which earlier changes of the same
 key were accepted (a line must be shipped before it is delivered, a version
 must be closed before the next one opens), so these rules are a fold over
 each key's changes in ``seq`` order.  The fold is written once, as a pure
-step function ``(state, change) -> (outcome, state)``, and run
-
-* in batch by ``cogroup(...).applyInArrow``: Spark shuffles the touched
-  stored rows and the changes by key and calls the fold once per key with
-  exact Arrow types, and
-* in streaming by ``applyInPandasWithState``, which keeps the state between
-  micro-batches (see ``stallbook.streaming``).
+step function ``(state, change) -> (outcome, state)``, and run by
+``cogroup(...).applyInArrow``: Spark shuffles the touched stored rows and
+the changes by key and calls the fold once per key with exact Arrow types.
+The streaming jobs run the same batch rules once per micro-batch against
+the snapshot the previous batch wrote (see ``stallbook.streaming``).
 
 Only keys that some change touches are shuffled; untouched rows never leave
 their scan.  Facts a rule needs that the replay cannot change (does the
@@ -20,15 +18,16 @@ before the fold, so the Python side stays a small per-key helper.
 
 from __future__ import annotations
 
-import datetime as dt
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.sources.tables import LINE_KEY, LISTING_KEY, SCHEMAS
+from stallbook.sources.tables import LINE_KEY, SCHEMAS
 
 RETURN_DAYS = 30
+ZERO_PRICE = Decimal("0.0000")
 
 
 def _listed(ch, field):
@@ -94,7 +93,7 @@ def price_version_step(versions: list[dict], ch: dict):
             return _outcome(ch, reason="open_version"), versions
         if any(_inside(start, v) or (end is not None and _inside(end, v)) for v in versions):
             return _outcome(ch, reason="interval_clash"), versions
-        price = ch.get("new_price") if _listed(ch, "price") else dt_zero()
+        price = ch.get("new_price") if _listed(ch, "price") else ZERO_PRICE
         new = {
             "shop_name": ch["shop_name"],
             "product_id": ch["product_id"],
@@ -125,12 +124,6 @@ def price_version_step(versions: list[dict], ch: dict):
     return _outcome(ch, reason="operation_forbidden"), versions
 
 
-def dt_zero():
-    from decimal import Decimal
-
-    return Decimal("0.0000")
-
-
 # ----------------------------------------------------------------- complaints
 
 
@@ -318,5 +311,3 @@ def touched(table: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
 def untouched(table: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     return table.join(changes.select(*key).distinct(), key, "left_anti")
 
-
-LISTING = LISTING_KEY

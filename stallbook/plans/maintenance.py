@@ -21,7 +21,7 @@ from stallbook.operators import reports as R
 from stallbook.operators.changes import totals_of_orders
 from stallbook.operators.pricing import with_totals
 from stallbook.session import new_run_dir
-from stallbook.sources.tables import SCHEMAS, SOURCE_TABLES, read_table, read_tables
+from stallbook.sources.tables import SOURCE_TABLES, read_table, read_tables
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -134,10 +134,16 @@ def historical_load(spark: SparkSession, base: str) -> DataFrame:
     for name in SOURCE_TABLES:
         df = read_table(spark, base, name)
         ok, bad = L.split_table(df, name, accepted)
-        accepted[name] = _write(ok, f"{run}/accepted/{name}")
-        bad.write.mode("overwrite").parquet(f"{run}/rejected/{name}")
-        n_read, n_ok = df.count(), accepted[name].count()
-        stats.append((name, n_read, n_ok, n_read - n_ok))
+        # One write per table: accepted rows have step 0 and no rules, and the
+        # folder is split by outcome so the accepted part is read back alone.
+        decided = ok.withColumn("step", F.lit(0)).withColumn("rules", F.array().cast("array<string>")).unionByName(bad)
+        decided.withColumn("outcome", F.when(F.col("step") == 0, "accepted").otherwise("rejected")).write.mode(
+            "overwrite"
+        ).partitionBy("outcome").parquet(f"{run}/{name}")
+        accepted[name] = spark.read.schema(df.schema).parquet(f"{run}/{name}/outcome=accepted")
+        n = {r.outcome: r.n for r in spark.read.parquet(f"{run}/{name}").groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+        n_ok, n_bad = n.get("accepted", 0), n.get("rejected", 0)
+        stats.append((name, n_ok + n_bad, n_ok, n_bad))
     report = spark.createDataFrame(stats, "table_name string, rows_read long, rows_accepted long, rows_rejected long")
     return _report(spark, report, run)
 
@@ -214,5 +220,3 @@ def appendix_report_batch(spark: SparkSession, base: str, start: str = "2018-08-
         rows.append((name, _write(df, f"{run}/{name}").count()))
     return spark.createDataFrame(rows, "report string, rows_written long")
 
-
-SCHEMA_NAMES = list(SCHEMAS)
