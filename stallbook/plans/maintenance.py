@@ -113,16 +113,28 @@ def purge_orphans(spark: SparkSession, base: str, max_rounds: int = 10) -> DataF
 
 
 def reload_tables(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Replace the target copy of every table with the source as it is."""
+    """Write every source table, as it is, as a new version of the store.
+
+    Each run writes a complete fresh version folder (never the folder it
+    reads, and never over an existing one) and records it in the store's
+    version list last, so readers that take the newest listed version see
+    either the previous copy or the whole new one.  Older versions are left
+    for the owner of the store to expire.
+    """
+    import uuid
+
     from stallbook.session import work_dir
 
-    target = target or f"{work_dir(spark)}/store"
+    target = (target or f"{work_dir(spark)}/store").rstrip("/")
+    version = uuid.uuid4().hex
     rows = []
     for name in SOURCE_TABLES + ["table_changes"]:
-        src = read_table(spark, base, name)
-        path = f"{target}/{name}"
-        src.write.mode("overwrite").parquet(path)
+        path = f"{target}/{version}/{name}"
+        read_table(spark, base, name).write.parquet(path)
         rows.append((name, spark.read.parquet(path).count()))
+    spark.createDataFrame([(version,)], "version string").withColumn(
+        "written_at", F.current_timestamp()
+    ).write.mode("append").parquet(f"{target}/_versions")
     return spark.createDataFrame(rows, "table_name string, row_count long")
 
 

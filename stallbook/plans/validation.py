@@ -4,10 +4,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.operators import checks as C
 from stallbook.operators import guards as G
 from stallbook.operators import pricing as P
+from stallbook.session import new_run_dir
 from stallbook.sources import feed
 from stallbook.sources.tables import SOURCE_TABLES, read_table, read_tables
 
@@ -78,7 +80,13 @@ def assign_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_change_feed(spark: SparkSession, base: str) -> DataFrame:
-    return feed.read_change_feed(read_table(spark, base, "table_changes"))
+    """Route well-formed changes by target (in seq order) and quarantine the
+    rest under a fresh folder; return each distinct change with its verdict."""
+    changes = read_table(spark, base, "table_changes")
+    paths = feed.route_changes(changes, new_run_dir(spark, "read_change_feed"))
+    routed = spark.read.parquet(paths["routed"]).select("seq", "target_table", "op", F.lit(None).cast("string").alias("reason"))
+    quarantined = spark.read.parquet(paths["quarantine"]).select("seq", "target_table", "op", "reason")
+    return routed.unionByName(quarantined)
 
 
 def price_as_of(spark: SparkSession, base: str) -> DataFrame:

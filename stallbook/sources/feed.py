@@ -73,19 +73,19 @@ def read_change_feed(changes: DataFrame) -> DataFrame:
 
 def route_changes(changes: DataFrame, out_dir: str) -> dict[str, str]:
     """Write well-formed changes per target table in seq order, and the
-    malformed ones to a quarantine; returns the written folders."""
+    malformed ones to a quarantine, under ``out_dir`` (which must not hold
+    them yet); returns the written folders."""
     checked = check_changes(changes)
     good = checked.filter(F.col("reason").isNull()).drop("reason")
     paths = {}
     (
         good.repartition("target_table")
         .sortWithinPartitions("target_table", "seq")
-        .write.mode("overwrite")
-        .partitionBy("target_table")
+        .write.partitionBy("target_table")
         .parquet(f"{out_dir}/routed")
     )
     paths["routed"] = f"{out_dir}/routed"
-    checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    checked.filter(F.col("reason").isNotNull()).write.parquet(f"{out_dir}/quarantine")
     paths["quarantine"] = f"{out_dir}/quarantine"
     return paths
 
