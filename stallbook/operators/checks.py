@@ -194,6 +194,32 @@ def duplicate_keys(df: DataFrame, table: str) -> DataFrame:
     )
 
 
+def keyed_table_violations(df: DataFrame, table: str) -> DataFrame:
+    """Row rules and key uniqueness of one table in a single aggregation.
+
+    Grouping by the key gives, in one scan and one partially aggregated
+    shuffle, the number of rows per key (duplicate_key) and, per row rule,
+    the number of that key's rows breaking it; the groups are then unpivoted
+    into violation rows.  Same result as the separate checks.
+    """
+    key = KEYS[table]
+    rules = row_rules(table)
+    per_key = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(_true(cond)).alias(f"_r{i}") for i, (_, cond) in enumerate(rules)],
+    )
+    entries = [F.struct(F.lit("duplicate_key").alias("rule"), F.when(F.col("_n") > 1, F.col("_n")).alias("n_rows"))]
+    entries += [
+        F.struct(F.lit(name).alias("rule"), F.when(F.col(f"_r{i}") > 0, F.col(f"_r{i}")).alias("n_rows"))
+        for i, (name, _) in enumerate(rules)
+    ]
+    return (
+        per_key.select(key_text(*key).alias("row_key"), F.explode(F.array(*entries)).alias("e"))
+        .filter(F.col("e.n_rows").isNotNull())
+        .select(F.lit(table).alias("table_name"), F.col("e.rule").alias("rule"), "row_key", F.col("e.n_rows").alias("n_rows"))
+    )
+
+
 def check_primary_key(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([duplicate_keys(tables[t], t) for t in SOURCE_TABLES if t in tables])
 

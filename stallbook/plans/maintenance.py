@@ -179,14 +179,9 @@ def integrity_audit(spark: SparkSession, base: str) -> DataFrame:
     rule and returns the count per (table, rule)."""
     t = read_tables(spark, base, SOURCE_TABLES)
     run = new_run_dir(spark, "integrity_audit")
-    # All five row-rule families of a table are evaluated in one projection.
-    per_row = reduce(
-        DataFrame.unionByName,
-        [C.row_rule_violations(t[n], n, C.row_rules(n)) for n in SOURCE_TABLES if C.row_rules(n)],
-    )
-    keyed = reduce(
-        DataFrame.unionByName, [per_row, C.check_primary_key(t), C.check_foreign_key(t)]
-    )
+    # Row rules and key uniqueness of a table come from one aggregation on its key.
+    per_table = reduce(DataFrame.unionByName, [C.keyed_table_violations(t[n], n) for n in SOURCE_TABLES])
+    keyed = per_table.unionByName(C.check_foreign_key(t))
     keyed.write.mode("overwrite").partitionBy("table_name", "rule").parquet(f"{run}/violations")
     overlaps = _write(C.audit_price_intervals(t["price_history"]), f"{run}/overlaps")
     buyers = _write(C.verify_purchaser(t["ratings"], t["complaints"], t["shop_orders"]), f"{run}/not_purchaser")

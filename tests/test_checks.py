@@ -153,3 +153,20 @@ def test_not_null_counts_repeats(spark):
         [("products", "not_null:name", ["1"], 2), ("products", "not_null:maker", ["2"], 1),
          ("products", "not_null:category", ["2"], 1)],
     )
+
+
+def test_fused_table_violations_equal_separate_checks(tables_and_con):
+    from functools import reduce
+
+    from pyspark.sql import DataFrame
+
+    t, _ = tables_and_con
+    src = {n: t[n] for n in SOURCE_TABLES}
+    separate = reduce(
+        DataFrame.unionByName,
+        [C.row_rule_violations(src[n], n, C.row_rules(n)) for n in SOURCE_TABLES if C.row_rules(n)]
+        + [C.check_primary_key(src)],
+    )
+    fused = reduce(DataFrame.unionByName, [C.keyed_table_violations(src[n], n) for n in SOURCE_TABLES])
+    assert separate.count() == fused.count()
+    assert separate.exceptAll(fused).count() == 0
