@@ -8,10 +8,9 @@ themselves before calling a writing job.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts at run time, skew handling splits hot partitions, and
@@ -22,6 +21,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
@@ -37,18 +39,27 @@ def build_session(master: str | None = None, app: str = "stallbook", **conf) ->
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for snapshots and checkpoints (``spark.checkpoint.dir``)."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        # Only a single-machine session may fall back to a folder of its own.
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
-        d = tempfile.mkdtemp(prefix="stallbook-")
-        spark.conf.set("spark.checkpoint.dir", d)
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set: jobs that write need a folder that the driver and all "
+            "executors share; set it when the session is built"
+        )
     return d.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the work folder for one run of ``job``."""
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet under the work folder and read again.
+
+    Later steps start from the files, so a lost executor costs no more than
+    the step it was running.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
