@@ -30,19 +30,19 @@ _CROWDED = 4096
 
 
 def stretches(piece: Piece, length: int) -> tuple[np.ndarray, ...]:
-    """Key, content hash, first byte and number of strings of each stretch of a piece."""
+    """Key, content hash, first byte, number of strings and looseness of each stretch of a piece.
+
+    A stretch is loose if its key's fingerprint stands in it more than once,
+    as in periodic text; only then can it repeat a string by itself.
+    """
     n = len(piece.data) - length + 1
     if n <= 0:
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2 + (np.zeros(0, bool),)
     inner = min(_INNER, length)
     sums = prefix_sums(piece.data)
-    least = mixed((sums[inner:] - sums[:-inner]) * power("down", len(sums) - inner))
-    # Minimum over all fingerprints inside a string, by doubling the covered span.
-    span, wanted = 1, length - inner + 1
-    while span < wanted:
-        step = min(span, wanted - span)
-        least = np.minimum(least[:-step], least[step:])
-        span += step
+    prints = mixed((sums[inner:] - sums[:-inner]) * power("down", len(sums) - inner))
+    wanted = length - inner + 1
+    least = _sliding(np.minimum, prints, wanted)
     inside = np.ones(n, bool)
     ends = piece.ends[1:]
     for end in ends[(ends < len(piece.data))]:
@@ -56,7 +56,25 @@ def stretches(piece: Piece, length: int) -> tuple[np.ndarray, ...]:
     starts = np.flatnonzero(new)
     stop = np.append(starts[1:], n)
     size = np.add.reduceat(inside, starts, dtype=np.int64) if len(starts) else stop[:0]
-    return least[starts], span_hashes(sums, starts, starts + size - 1 + length), starts, size
+    # Fingerprints that are some string's smallest, in order of value and place.
+    widest = _sliding(np.maximum, np.pad(least, wanted - 1), wanted)
+    place = np.flatnonzero(widest == prints)
+    values, kind = np.unique(prints[place], return_inverse=True)
+    known = np.sort(kind * len(prints) + place)
+    second = np.searchsorted(known, np.searchsorted(values, least[starts]) * len(prints) + starts) + 1
+    last = np.searchsorted(values, least[starts]) * len(prints) + starts + size + wanted - 1
+    loose = np.append(known, np.iinfo(np.int64).max)[np.minimum(second, len(known))] < last
+    return least[starts], span_hashes(sums, starts, starts + size - 1 + length), starts, size, loose
+
+
+def _sliding(pick, values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest or largest of each ``width`` neighbours, by doubling the covered span."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values = pick(values[:-step], values[step:])
+        span += step
+    return values
 
 
 def repeated(contents: list[bytes], length: int) -> Iterator[tuple[int, int, int]]:
@@ -129,16 +147,16 @@ def _find_stretches(length: int):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch["text"]):
-                key, content, start, size = stretches(piece, length)
+                key, content, start, size, loose = stretches(piece, length)
                 row = np.searchsorted(piece.ends, start, "right") - 1
                 at = pa.array(row + piece.first)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].take(at), batch["version"].take(at),
                         pa.array(key.view(np.int64)), pa.array(content.view(np.int64)),
-                        pa.array((start - piece.ends[row]).astype(np.int32)), pa.array(size.astype(np.int32)),
+                        pa.array((start - piece.ends[row]).astype(np.int32)), pa.array(size.astype(np.int32)), pa.array(loose),
                     ],
-                    ["doc_id", "version", "key", "content", "start", "size"],
+                    ["doc_id", "version", "key", "content", "start", "size", "loose"],
                 )
 
     return found
@@ -212,11 +230,13 @@ def repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").where(F.octet_length("text") >= length)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = texts.mapInArrow(_find_stretches(length), f"doc_id {id_type}, version bigint, key bigint, content bigint, start int, size int")
+    found = texts.mapInArrow(_find_stretches(length), f"doc_id {id_type}, version bigint, key bigint, content bigint, start int, size int, loose boolean")
     found = stored(found, "repeats")
-    keys = found.groupBy("key").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-    keys = stored(keys.where("n > 1").select("key", (F.col("low") == F.col("high")).alias("alike")), "repeats")
-    shared = stored(found.join(keys, "key"), "repeats")
+    keys = found.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"), F.max("loose").alias("loose")
+    )
+    keys = stored(keys.where("n > 1 or loose").select("key", F.expr("n > 1 and low = high").alias("alike")), "repeats")
+    shared = stored(found.drop("loose").join(keys, "key"), "repeats")
 
     # Stretches that occur again as a whole are repeats; the others may share a part.
     kinds = shared.where("not alike").groupBy("key", "content").agg(
