@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -22,6 +22,7 @@ from stallbook.session import stored
 
 BUCKETS, BAND, MANTISSA = 128, 4, 10
 _REST = 57  # bits of a hash below those that choose its bucket
+_BLOCK_BYTES, _BLOCK_SETS, _COLUMNS = 4 << 20, 600, 4096
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, *range(9, 14)]] = True
@@ -82,12 +83,17 @@ def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     ).cast(pa.binary())
 
 
+def _same(shingles: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each set, alike for equal sets."""
+    sums = np.append(np.uint64(0), np.cumsum(mixed(shingles ^ np.uint64(0x5851F42D4C957F2D))))
+    return mixed(sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)
+
+
 def _sketch(width: int):
     @F.arrow_udf("struct<n_shingles:bigint,same:bigint,registers:binary>")
     def sketch(texts: pa.Array) -> pa.Array:
         shingles, ends = shingle_sets(texts, width)
-        sums = np.append(np.uint64(0), np.cumsum(mixed(shingles ^ np.uint64(0x5851F42D4C957F2D))))
-        same = mixed(sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)
+        same = _same(shingles, ends)
         rows = _binary(registers(shingles, ends), np.arange(len(texts) + 1) * 2 * BUCKETS)
         size = np.diff(ends)
         return pa.StructArray.from_arrays([pa.array(size), pa.array(same, mask=size == 0), rows], ["n_shingles", "same", "registers"])
@@ -95,13 +101,13 @@ def _sketch(width: int):
     return sketch
 
 
-def _sets(width: int):
-    @F.arrow_udf("binary")
-    def sets(texts: pa.Array) -> pa.Array:
+def _set(width: int):
+    @F.arrow_udf("struct<same:bigint,set:binary>")
+    def hashes(texts: pa.Array) -> pa.Array:
         shingles, ends = shingle_sets(texts, width)
-        return _binary(shingles, ends * 8)
+        return pa.StructArray.from_arrays([pa.array(_same(shingles, ends)), _binary(shingles, ends * 8)], ["same", "set"])
 
-    return sets
+    return hashes
 
 
 def estimate(left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -133,27 +139,72 @@ def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in sets], pa.int64())
 
 
-def _pair(x: Column, y: Column) -> list[Column]:
-    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-
-
-def _links(pairs: DataFrame, kinds: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` whose full sets are similar enough."""
+def _drawn_links(members: DataFrame, kinds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the members of a band and the one drawn for it."""
+    pairs = members.where("same <> drawn").select(F.least("same", "drawn").alias("a"), F.greatest("same", "drawn").alias("b")).distinct()
     for side in ("a", "b"):
-        pairs = pairs.join(kinds.select(*[F.col(c).alias(f"{c}_{side}") for c in ("same", "n_shingles", "registers")]).withColumnRenamed(f"same_{side}", side), side)
-        if side == "b":
-            pairs = pairs.where(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
-    likely = _promising(percent / 100)("registers_a", "registers_b", "n_shingles_a", "n_shingles_b")
-    pairs = stored(pairs.where(likely).select("a", "b", "n_shingles_a", "n_shingles_b"), "near-duplicates")
-    ends = pairs.select(F.col("a").alias("same")).union(pairs.select("b")).distinct()
-    wanted = ends.join(kinds.select("same", "doc_id"), "same")
-    texts = docs.select("doc_id", "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"])).select("same", "text")
-    sets = texts.withColumn("sketch", _sketch(width)("text")).where("sketch.same = same")
-    sets = stored(sets.groupBy("same").agg(F.min("text").alias("text")).select("same", _sets(width)("text").alias("set")), "near-duplicates")
+        pairs = pairs.join(kinds.select(F.col("same").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("registers").alias(f"r_{side}")), side)
+    pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    pairs = stored(pairs.where(_promising(percent / 100)("r_a", "r_b", "n_a", "n_b")).drop("r_a", "r_b"), "near-duplicates")
     for side in ("a", "b"):
-        pairs = pairs.join(sets.toDF(side, f"set_{side}"), side)
-    common = pairs.withColumn("common", _shared("set_a", "set_b"))
-    return common.where(F.col("common") * 100 >= (F.col("n_shingles_a") + F.col("n_shingles_b") - F.col("common")) * percent).select("a", "b")
+        pairs = pairs.join(sets.select(F.col("same").alias(side), F.col("set").alias(f"set_{side}")), side)
+    pairs = pairs.withColumn("common", _shared("set_a", "set_b"))
+    return pairs.where(F.col("common") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("common")) * percent).select("a", "b")
+
+
+def _compare(percent: int):
+    """Similar sets within a block or between two, as links to the smallest of each group."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        node, part = table["same"].to_numpy(), table["part"].to_numpy()
+        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["set"]]
+        size = np.array([len(x) for x in sets])
+        row = np.repeat(np.arange(len(sets)), size)
+        _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # A shingle of one set only is common to none.
+        several = times > 1
+        row, shingle = row[several[shingle]], (np.cumsum(several) - 1)[shingle[several[shingle]]]
+        left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
+        common = np.zeros((len(left), len(right)), np.float32)
+        order = np.argsort(shingle, kind="stable")
+        row, shingle = row[order], shingle[order]
+        for first in range(0, int(several.sum()), _COLUMNS):
+            a, b = np.searchsorted(shingle, [first, first + _COLUMNS])
+            has = np.zeros((len(sets), _COLUMNS), np.float32)
+            has[row[a:b], shingle[a:b] - first] = 1
+            common += has[left] @ has[right].T
+        close = common * 100 >= (size[left][:, None] + size[right][None, :] - common) * percent
+        root = node.copy()
+        while True:
+            before = root.copy()
+            for x, y, near in ((left, right, close), (right, left, close.T)):
+                if len(x) and len(y):
+                    root[x] = np.minimum(root[x], np.where(near, root[y][None, :], np.iinfo(np.int64).max).min(1))
+            if (before == root).all():
+                break
+        return pa.table({"a": node[root != node], "b": root[root != node]})
+
+    return compare
+
+
+def _links_apart(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within bands whose members are not all in one group yet.
+
+    A band's sets are dealt to blocks, and every two blocks meet in one task,
+    so no task holds more than two blocks and no pair becomes a row.
+    """
+    named = members.join(groups.toDF("same", "group"), "same", "left").withColumn("group", F.coalesce("group", "same"))
+    apart = named.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.bit_xor(F.xxhash64("same")).alias("members"))
+    # Bands with the same members would give the same links.
+    apart = apart.where("low <> high").groupBy("members").agg(F.min("band").alias("band")).select("band")
+    places = stored(named.join(apart, "band").select("band", "same").join(sets, "same"), "near-duplicates")
+    size = F.greatest(F.sum(F.octet_length("set")) / _BLOCK_BYTES, F.count("*") / _BLOCK_SETS)
+    blocks = places.groupBy("band").agg(F.ceil(size).cast("int").alias("blocks"))
+    places = places.join(blocks, "band").withColumn("part", F.pmod(F.xxhash64("same"), F.col("blocks")).cast("int"))
+    places = places.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    places = places.select("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "same", "set")
+    return places.groupBy("band", "low", "high").applyInArrow(_compare(percent), "a bigint, b bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -166,9 +217,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     stand alone; repeated rows each get the result of their text.
 
     Candidates that share a band are first compared with one row that the band
-    draws by lot, which joins large groups with few comparisons.  Rows that
-    share a band but are still apart are then compared with each other, so no
-    candidate pair is left out.
+    draws by lot, which joins large groups with few comparisons.  In bands whose
+    rows are still apart, all are then compared with each other in blocks, so
+    no candidate pair is left out.
     """
     found = docs.select("doc_id", _sketch(width)("text").alias("sketch")).select("doc_id", "sketch.*")
     found = stored(found, "near-duplicates")
@@ -183,20 +234,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     bands = kinds.select(F.explode(bands).alias("band"), "same")
     drawn = bands.groupBy("band").agg(F.count("*").alias("n"), F.min_by("same", F.xxhash64("band", "same")).alias("drawn"))
     members = stored(bands.join(drawn.where("n > 1"), "band").select("band", "same", "drawn"), "near-duplicates")
-    tried = members.where("same <> drawn").select(*_pair(F.col("same"), F.col("drawn"))).distinct()
-    links = stored(_links(tried, kinds, docs, width, percent), "near-duplicates")
-    groups = components(links)
-
-    named = members.join(groups.toDF("same", "group"), "same", "left").withColumn("group", F.coalesce("group", "same"))
-    apart = named.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    named = named.join(apart, "band").select("band", "same", "group")
-    other = named.toDF("band", "other", "other_group")
-    rest = named.join(other, "band").where("group < other_group").select(*_pair(F.col("same"), F.col("other"))).distinct()
-    rest = stored(rest.join(tried, ["a", "b"], "anti"), "near-duplicates")
-    if not rest.isEmpty():
-        more = stored(_links(rest, kinds, docs, width, percent), "near-duplicates")
-        if not more.isEmpty():
-            groups = components(links.union(more))
+    wanted = members.select("same").distinct().join(kinds.select("same", "doc_id"), "same").select("same", F.struct("doc_id").alias("id"))
+    texts = docs.select(F.struct("doc_id").alias("id"), "text").join(wanted, "id").select("same", _set(width)("text").alias("found"))
+    # Of texts with the same id, only the one that was meant has this hash.
+    sets = stored(texts.where("found.same = same").select("same", "found.set").dropDuplicates(["same"]), "near-duplicates")
+    links = stored(_drawn_links(members, kinds, sets, percent), "near-duplicates")
+    more = stored(_links_apart(members, components(links), sets, percent), "near-duplicates")
+    groups = components(links.union(more))
 
     named = kinds.select("same", "doc_id").join(groups.toDF("same", "group"), "same", "left")
     named = named.withColumn("group", F.coalesce("group", "same"))
