@@ -44,20 +44,24 @@ class Counts:
 
     @classmethod
     def of(cls, found, rows: int, width: int, least_rows: int = 1) -> Counts:
-        """``found``: pairs of arrays with the text and the feature of each occurrence.
+        """``found``: pairs of arrays with the text and the feature of each occurrence, in the order of texts.
 
         Features in fewer than ``least_rows`` texts are dropped, but still
         count towards the length of their texts.
         """
-        parts = [np.unique(r.astype(np.int64) * width + f, return_counts=True) for r, f in found]
-        keys = np.concatenate([np.zeros(0, np.int64), *(k for k, _ in parts)])
-        values = np.concatenate([np.zeros(0, np.int64), *(n for _, n in parts)])
-        order = np.argsort(keys, kind="stable")
-        row, name, values = keys[order] // width, keys[order] % width, values[order]
+        keys, values = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for row, name in found:
+            key, times = np.unique(row.astype(np.int64) * width + name, return_counts=True)
+            keys.append(key)
+            values.append(times.astype(np.int32))
+        keys, values = np.concatenate(keys), np.concatenate(values)
+        row, name = (keys // width).astype(np.int32), (keys % width).astype(np.int32)
+        del keys
         totals = np.bincount(row, weights=values, minlength=rows)
         keep = np.bincount(name, minlength=width)[name] >= least_rows
         row, name, values = row[keep], name[keep], (values / totals[row])[keep].astype(np.float32)
-        names, name = np.unique(name, return_inverse=True)
+        there = np.bincount(name, minlength=width) > 0
+        names, name = np.flatnonzero(there), (np.cumsum(there) - 1).astype(np.int32)[name]
         return cls(names, np.searchsorted(row, np.arange(rows + 1)), name, values)
 
     def forward(self, table: np.ndarray, a: int, b: int, power: int = 1) -> np.ndarray:

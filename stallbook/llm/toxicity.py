@@ -83,11 +83,15 @@ def train(texts: pa.Array, toxic: np.ndarray, size: int = 4, passes: int = 8, ra
     rng = np.random.default_rng(7)
     order = rng.permutation(len(texts))
     texts, target = texts.take(pa.array(order)), np.eye(2)[toxic[order].astype(int)]
-    found = []
-    for piece in pieces(texts):
-        edges, each = subwords(piece)
-        found += [(np.searchsorted(edges, at, "right") - 1 + piece.first, bucket) for at, bucket in each]
-    counts = Counts.of(found, len(texts), 1 << BITS, least_rows=3)
+
+    def found():
+        for piece in pieces(texts):
+            edges, each = subwords(piece)
+            parts = [(np.searchsorted(edges, at, "right") - 1 + piece.first, bucket) for at, bucket in each]
+            if parts:
+                yield tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+
+    counts = Counts.of(found(), len(texts), 1 << BITS, least_rows=3)
     table = rng.normal(0, 0.1, (len(counts.names), size)).astype(np.float32)
     head, bias = rng.normal(0, 0.5, (size, 2)).astype(np.float32), np.zeros(2, np.float32)
     adam = Adam([table, head, bias], rate)
@@ -103,7 +107,7 @@ def train(texts: pa.Array, toxic: np.ndarray, size: int = 4, passes: int = 8, ra
     return Toxicity(share, float(bias[1] - bias[0]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 4000) -> Toxicity:
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 2400) -> Toxicity:
     """Learns ``labels.toxic`` from at most ``max_rows`` labelled texts of ``docs``.
 
     Without any label every text scores one half and none is rejected.
