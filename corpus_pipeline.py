@@ -47,10 +47,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Adds the token ids of each text, and whether they decode to it."""
-    vocabulary = bpe.default_vocabulary()
-    found = bpe.with_decoded(bpe.with_tokens(docs, vocabulary), vocabulary)
-    whole = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return found.withColumns({"n_tokens": F.size("tokens").cast("bigint"), "round_trip": whole}).drop("decoded")
+    found = bpe.with_checked_tokens(docs, bpe.default_vocabulary())
+    return found.withColumn("n_tokens", F.size("tokens").cast("bigint"))
 
 
 STAGES = [

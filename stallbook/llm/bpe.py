@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stallbook.llm.batches import Piece, pieces, prefix_sums, span_hashes
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 _LETTER, _NUMBER, _MARK, _BLANK, _SPECIAL = range(5)
 _kinds: list[np.ndarray] = []
 
@@ -265,6 +265,22 @@ def with_tokens(docs: DataFrame, vocabulary: Vocabulary, column: str = "tokens")
     return docs.withColumn(column, tokens("text"))
 
 
+def with_checked_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``docs`` with ``tokens`` and ``round_trip``: whether they decode to the text; a null text counts as empty."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("struct<tokens:array<int>,round_trip:boolean>")
+    def checked(texts: pa.Array) -> pa.Array:
+        ids, ends = encode(texts, shared.value)
+        bounds = zip(ends[:-1], ends[1:], strict=True)
+        same = [decode(ids[a:b], shared.value) == (text.as_py() or "").encode() for text, (a, b) in zip(texts, bounds, strict=True)]
+        tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+        return pa.StructArray.from_arrays([tokens, pa.array(same, pa.bool_())], ["tokens", "round_trip"])
+
+    found = docs.withColumn("__checked", checked("text"))
+    return found.withColumns({"tokens": F.col("__checked.tokens"), "round_trip": F.col("__checked.round_trip")}).drop("__checked")
+
+
 def with_decoded(docs: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens", column: str = "decoded") -> DataFrame:
     """``docs`` with the text that the ids in ``tokens`` stand for; broken UTF-8 becomes U+FFFD."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
