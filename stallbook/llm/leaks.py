@@ -37,11 +37,13 @@ def _tokens(docs: DataFrame) -> DataFrame:
     The outer form keeps Spark from cutting each text once more just to leave
     out documents without words.
     """
-    found = docs.select(*_KEY, words().alias("w"))
+    found = docs.select(*_key(), words().alias("w"))
     return found.select("doc_id", "version", "w", F.posexplode_outer("w").alias("position", "term"))
 
 
-_KEY = [F.col("doc_id"), F.xxhash64("text").alias("version")]
+def _key() -> list[Column]:
+    """What tells documents apart, even where ids repeat."""
+    return [F.col("doc_id"), F.xxhash64("text").alias("version")]
 
 
 def postings(docs: DataFrame, terms: DataFrame, around: int = 0) -> DataFrame:
@@ -127,7 +129,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
     named = named.distinct().groupBy("doc_id", "version").agg(F.array_sort(F.collect_list("item_id")).alias("item_ids"))
     hits, named = (x.withColumn("id", F.struct("doc_id")).drop("doc_id") for x in (hits, named))
     found = stored(hits.join(named, ["id", "version"]), "leaks")
-    out = docs.select(*_KEY, F.size(words()).cast("bigint").alias("n_words")).withColumn("id", F.struct("doc_id"))
+    out = docs.select(*_key(), F.size(words()).cast("bigint").alias("n_words")).withColumn("id", F.struct("doc_id"))
     out = out.join(found, ["id", "version"], "left")
     return out.select(
         "doc_id", "version", "n_words",
