@@ -3,8 +3,8 @@
 Every reference cascades on delete and update, except complaint ->
 employee, which is set to NULL.  Cascades are semi- and anti-joins applied
 parents first; the graph is acyclic, so one pass in that order reaches the
-fixed point.  Root sets (keys to delete or rename) are passed as DataFrames;
-when they are small they are broadcast after their size is checked.
+fixed point.  Root sets (keys to delete or rename) are passed as DataFrames,
+and adaptive execution picks the joins from their measured sizes.
 """
 
 from __future__ import annotations
@@ -16,15 +16,6 @@ from pyspark.sql import functions as F
 
 from stallbook.sources.tables import LINE_KEY, REFERENCES
 
-BROADCAST_ROWS = 1_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows;
-    otherwise leave the join strategy to the planner."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def _count_rows(name: str, df: DataFrame, col: str = "rows_removed") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(col)).select(F.lit(name).alias("table_name"), col)
 
@@ -116,7 +107,7 @@ def cascade_key_update(tables: dict[str, DataFrame], key_map: DataFrame):
         .join(dup_new, "new_id", "left_anti")
     )
     refused = pairs.join(accepted, ["old_id", "new_id"], "left_anti")
-    amap = small_side(accepted)
+    amap = accepted
     new, counts = {}, []
     for name, col in PRODUCT_COLUMNS.items():
         df = tables[name]
@@ -130,10 +121,11 @@ def cascade_key_update(tables: dict[str, DataFrame], key_map: DataFrame):
 def cascade_set_null(employees: DataFrame, complaints: DataFrame, employee_ids: DataFrame):
     """Delete employees; their complaints keep everything but the assignee.
 
-    Returns ``(new_employees, new_complaints, cleared)`` where ``cleared``
-    lists the complaints whose employee was removed.
+    Ids that name no employee change nothing.  Returns ``(new_employees,
+    new_complaints, cleared)`` where ``cleared`` lists the complaints whose
+    employee was removed.
     """
-    ids = small_side(employee_ids.select("employee_id").distinct())
+    ids = employee_ids.select("employee_id").distinct().join(employees.select("employee_id"), "employee_id", "left_semi")
     new_employees = employees.join(ids, "employee_id", "left_anti")
     hit = F.col("_gone").isNotNull()
     marked = complaints.join(ids.withColumn("_gone", F.lit(True)), "employee_id", "left")

@@ -49,8 +49,9 @@ _CHANGE_FIELDS = ["seq", "op", "change_date", "set_columns"]
 
 def _flag(df: DataFrame, other: DataFrame, on, name: str) -> DataFrame:
     """Adds boolean ``name``: does ``other`` hold a row matching ``on``."""
-    marks = other.distinct().withColumn(name, F.lit(True))
     cols = on if isinstance(on, list) else [on]
+    # Only rows that a change names need to be made distinct.
+    marks = other.join(df.select(*cols).distinct(), cols, "left_semi").distinct().withColumn(name, F.lit(True))
     return df.join(marks, cols, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 

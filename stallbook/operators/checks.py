@@ -213,9 +213,10 @@ def keyed_table_violations(df: DataFrame, table: str) -> DataFrame:
         F.struct(F.lit(name).alias("rule"), F.when(F.col(f"_r{i}") > 0, F.col(f"_r{i}")).alias("n_rows"))
         for i, (name, _) in enumerate(rules)
     ]
+    # Most keys break no rule, so they are dropped before anything is unpivoted.
+    broken = F.filter(F.array(*entries), lambda e: e["n_rows"].isNotNull())
     return (
-        per_key.select(key_text(*key).alias("row_key"), F.explode(F.array(*entries)).alias("e"))
-        .filter(F.col("e.n_rows").isNotNull())
+        per_key.select(key_text(*key).alias("row_key"), F.explode(broken).alias("e"))
         .select(F.lit(table).alias("table_name"), F.col("e.rule").alias("rule"), "row_key", F.col("e.n_rows").alias("n_rows"))
     )
 

@@ -58,7 +58,11 @@ def guard_frozen_columns(changes: DataFrame, price_history: DataFrame) -> DataFr
     passes when the proposed price equals the version's current price."""
     updates = unique_changes(changes.filter(F.col("op") == "update"))
     current = price_history.select(*VERSION_KEY, F.col("price").alias("current_price"))
-    with_price = updates.join(current, VERSION_KEY, "left")
+    # Other targets have no version to look up, and often NULL keys that would gather in one task.
+    priced = F.coalesce(F.col("target_table") == "price_history", F.lit(False))
+    with_price = updates.where(priced).join(current, VERSION_KEY, "left").unionByName(
+        updates.where(~priced).withColumn("current_price", F.lit(None).cast(price_history.schema["price"].dataType))
+    )
     same_price = (F.col("target_table") == "price_history") & F.col("new_price").eqNullSafe(F.col("current_price"))
     broken = F.array_intersect(F.coalesce("set_columns", F.array().cast("array<string>")), frozen_for(F.col("target_table")))
     broken = F.when(same_price, F.array_remove(broken, "price")).otherwise(broken)

@@ -136,15 +136,14 @@ def order_totals(shop_orders, order_lines, price_history, listings) -> DataFrame
 
 
 def with_totals(shop_orders: DataFrame, totals: DataFrame) -> DataFrame:
-    """shop_orders (one row per order) with the stored totals replaced."""
+    """shop_orders, repeated rows included, with the stored totals replaced."""
     new = totals.select(
         "order_id",
         F.col("total_product_cost").alias("_p"),
         F.col("total_shipping_cost").alias("_s"),
     )
     return (
-        unique_orders(shop_orders)
-        .join(new, "order_id", "left")
+        shop_orders.join(new, "order_id", "left")
         .withColumn("total_product_cost", F.when(F.col("_p").isNotNull(), F.col("_p")).otherwise(F.col("total_product_cost")))
         .withColumn("total_shipping_cost", F.when(F.col("_s").isNotNull(), F.col("_s")).otherwise(F.col("total_shipping_cost")))
         .select(*shop_orders.columns)

@@ -77,7 +77,8 @@ def line_status_step(rows: list[dict], ch: dict, return_days: int = RETURN_DAYS)
 
 
 def _inside(day, v):
-    return v["price_end"] is not None and v["price_start"] <= day <= v["price_end"]
+    """Whether a day lies in a closed version; an unknown day or edge lies in none."""
+    return None not in (day, v["price_start"], v["price_end"]) and v["price_start"] <= day <= v["price_end"]
 
 
 def price_version_step(versions: list[dict], ch: dict):
@@ -117,7 +118,7 @@ def price_version_step(versions: list[dict], ch: dict):
             return _outcome(ch, reason="frozen_column"), versions
         if any(_inside(end, v) for v in versions if v["price_start"] != start):
             return _outcome(ch, reason="interval_clash"), versions
-        if end < start:
+        if start is not None and end < start:
             return _outcome(ch, reason="bad_interval"), versions
         new = [dict(v, price_end=end) if v["price_start"] == start else v for v in versions]
         return _outcome(ch, accepted=True), new

@@ -9,6 +9,7 @@ lineage: a lost executor only repeats the current step.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,8 @@ from stallbook.operators import load as L
 from stallbook.operators import reports as R
 from stallbook.operators.changes import totals_of_orders
 from stallbook.operators.pricing import with_totals
-from stallbook.session import new_run_dir
-from stallbook.sources.tables import SOURCE_TABLES, read_table, read_tables
+from stallbook.session import new_run_dir, work_dir
+from stallbook.sources.tables import SCHEMAS, SOURCE_TABLES, read_table, read_tables
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -76,11 +77,7 @@ def cascade_set_null(spark: SparkSession, base: str) -> DataFrame:
 def delete_users(spark: SparkSession, base: str) -> DataFrame:
     t = read_tables(spark, base, ["users", "shop_orders", "ratings", "replies", "complaints"])
     run = new_run_dir(spark, "delete_users")
-    ids = (
-        t["users"].select("user_id").unionByName(t["shop_orders"].select("user_id"))
-        .filter(F.col("user_id") % 10 == 7)
-        .distinct()
-    )
+    ids = t["users"].select("user_id").filter(F.col("user_id") % 10 == 7).distinct()
     new, report = K.delete_users(t, ids)
     report = _report(spark, report, run)
     for name, df in new.items():
@@ -88,24 +85,16 @@ def delete_users(spark: SparkSession, base: str) -> DataFrame:
     return report
 
 
-def purge_orphans(spark: SparkSession, base: str, max_rounds: int = 10) -> DataFrame:
-    """Remove rows with a missing parent, round after round, until a round
-    removes nothing.  Each round's snapshots are written and re-read."""
+def purge_orphans(spark: SparkSession, base: str) -> DataFrame:
+    """Remove rows with a missing parent, and rows that lose theirs by that.
+
+    References never run in a circle, so one pass from parents to children
+    leaves none broken.
+    """
     start = read_tables(spark, base, SOURCE_TABLES)
     run = new_run_dir(spark, "purge_orphans")
-    initial = {n: start[n].count() for n in K.PURGE_ORDER}
-    cur, sizes = start, dict(initial)
-    for i in range(max_rounds):
-        written = K.purge_round(cur, lambda n, df, i=i: _write(df, f"{run}/round{i}/{n}"))
-        new_sizes = {n: written[n].count() for n in K.PURGE_ORDER}
-        cleared = written["complaints"].filter(F.col("employee_id").isNull()).count() != cur["complaints"].filter(
-            F.col("employee_id").isNull()
-        ).count()
-        cur = written
-        if new_sizes == sizes and not cleared:
-            break
-        sizes = new_sizes
-    rows = [(n, initial[n] - sizes[n]) for n in K.PURGE_ORDER]
+    kept = K.purge_round(start, lambda n, df: _write(df, f"{run}/{n}"))
+    rows = [(n, start[n].count() - kept[n].count()) for n in K.PURGE_ORDER]
     return _report(spark, spark.createDataFrame(rows, "table_name string, rows_removed long"), run)
 
 
@@ -121,23 +110,24 @@ def reload_tables(spark: SparkSession, base: str, target: str | None = None) ->
     either the previous copy or the whole new one.  Older versions are left
     for the owner of the store to expire.
     """
-    import uuid
-
-    from stallbook.session import work_dir
-
     target = (target or f"{work_dir(spark)}/store").rstrip("/")
     version = uuid.uuid4().hex
-    rows = []
     for name in SOURCE_TABLES + ["table_changes"]:
-        path = f"{target}/{version}/{name}"
-        read_table(spark, base, name).write.parquet(path)
-        rows.append((name, spark.read.parquet(path).count()))
+        read_table(spark, base, name).write.parquet(f"{target}/{version}/{name}")
     spark.createDataFrame([(version,)], "version string").withColumn(
         "written_at", F.current_timestamp()
     ).write.mode("append").parquet(f"{target}/_versions")
+    rows = [(name, reloaded_table(spark, target, name).count()) for name in SOURCE_TABLES + ["table_changes"]]
     return spark.createDataFrame(rows, "table_name string, row_count long")
 
 
+def reloaded_table(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """A table of the store at ``target`` as its last complete reload left it."""
+    versions = spark.read.schema("version string, written_at timestamp").parquet(f"{target}/_versions")
+    newest = versions.agg(F.max_by("version", "written_at")).first()[0]
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{target}/{newest}/{name}")
+
+
 def historical_load(spark: SparkSession, base: str) -> DataFrame:
     """Backfill the eleven tables into a clean store, parents first."""
     run = new_run_dir(spark, "historical_load")
@@ -146,28 +136,27 @@ def historical_load(spark: SparkSession, base: str) -> DataFrame:
     for name in SOURCE_TABLES:
         df = read_table(spark, base, name)
         ok, bad = L.split_table(df, name, accepted)
-        # One write per table: accepted rows have step 0 and no rules, and the
-        # folder is split by outcome so the accepted part is read back alone.
-        decided = ok.withColumn("step", F.lit(0)).withColumn("rules", F.array().cast("array<string>")).unionByName(bad)
-        decided.withColumn("outcome", F.when(F.col("step") == 0, "accepted").otherwise("rejected")).write.mode(
-            "overwrite"
-        ).partitionBy("outcome").parquet(f"{run}/{name}")
-        accepted[name] = spark.read.schema(df.schema).parquet(f"{run}/{name}/outcome=accepted")
-        n = {r.outcome: r.n for r in spark.read.parquet(f"{run}/{name}").groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
-        n_ok, n_bad = n.get("accepted", 0), n.get("rejected", 0)
+        accepted[name] = _write(ok.select(*df.columns), f"{run}/{name}/accepted")
+        rejected = _write(bad, f"{run}/{name}/rejected")
+        n_ok, n_bad = accepted[name].count(), rejected.count()
         stats.append((name, n_ok + n_bad, n_ok, n_bad))
     report = spark.createDataFrame(stats, "table_name string, rows_read long, rows_accepted long, rows_rejected long")
     return _report(spark, report, run)
 
 
 def validate_and_quarantine(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Order lines with the rules they break, written as accepted and quarantined ones.
+
+    With ``strict``, nothing is written if any line breaks a rule.
+    """
     t = read_tables(spark, base, ["order_lines", "price_history", "shop_orders"])
+    tagged = L.validate_order_lines(t["order_lines"], t["price_history"], t["shop_orders"])
+    if strict and not tagged.filter(F.size("rules") > 0).isEmpty():
+        return tagged
     run = new_run_dir(spark, "validate_and_quarantine")
-    tagged = _write(L.validate_order_lines(t["order_lines"], t["price_history"], t["shop_orders"]), f"{run}/tagged")
-    failing = tagged.filter(F.size("rules") > 0)
-    if not (strict and not failing.isEmpty()):
-        tagged.filter(F.size("rules") == 0).drop("rules").write.mode("overwrite").parquet(f"{run}/accepted")
-        failing.write.mode("overwrite").parquet(f"{run}/quarantine")
+    tagged = _write(tagged, f"{run}/tagged")
+    _write(tagged.filter(F.size("rules") == 0).drop("rules"), f"{run}/accepted")
+    _write(tagged.filter(F.size("rules") > 0), f"{run}/quarantine")
     return tagged
 
 
@@ -186,7 +175,8 @@ def integrity_audit(spark: SparkSession, base: str) -> DataFrame:
     overlaps = _write(C.audit_price_intervals(t["price_history"]), f"{run}/overlaps")
     buyers = _write(C.verify_purchaser(t["ratings"], t["complaints"], t["shop_orders"]), f"{run}/not_purchaser")
     subjects = _write(C.check_complaint_subject(t["complaints"]), f"{run}/subject_conflict")
-    v = spark.read.parquet(f"{run}/violations")
+    # Clean tables leave a folder without files, which only a stated schema can read.
+    v = spark.read.schema(keyed.schema).parquet(f"{run}/violations")
     counts = reduce(
         DataFrame.unionByName,
         [

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stallbook.operators import checks as C
 from stallbook.operators import guards as G
@@ -84,8 +85,10 @@ def read_change_feed(spark: SparkSession, base: str) -> DataFrame:
     rest under a fresh folder; return each distinct change with its verdict."""
     changes = read_table(spark, base, "table_changes")
     paths = feed.route_changes(changes, new_run_dir(spark, "read_change_feed"))
-    routed = spark.read.parquet(paths["routed"]).select("seq", "target_table", "op", F.lit(None).cast("string").alias("reason"))
-    quarantined = spark.read.parquet(paths["quarantine"]).select("seq", "target_table", "op", "reason")
+    # With its schema stated, a folder without any change reads as empty.
+    routed = spark.read.schema(changes.schema).parquet(paths["routed"]).select("seq", "target_table", "op", F.lit(None).cast("string").alias("reason"))
+    with_reason = T.StructType([*changes.schema.fields, T.StructField("reason", T.StringType())])
+    quarantined = spark.read.schema(with_reason).parquet(paths["quarantine"]).select("seq", "target_table", "op", "reason")
     return routed.unionByName(quarantined)
 
 

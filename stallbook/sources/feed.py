@@ -79,7 +79,7 @@ def route_changes(changes: DataFrame, out_dir: str) -> dict[str, str]:
     good = checked.filter(F.col("reason").isNull()).drop("reason")
     paths = {}
     (
-        good.repartition("target_table")
+        good.repartitionByRange("target_table", "seq")
         .sortWithinPartitions("target_table", "seq")
         .write.partitionBy("target_table")
         .parquet(f"{out_dir}/routed")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +78,7 @@ def status_counts_daily(stream: DataFrame) -> DataFrame:
 
 def feed_lag(stream: DataFrame) -> DataFrame:
     """Per capture day (UTC date of recorded_at): changes, late ones, worst lag."""
-    day = F.to_date(F.col("recorded_at"))
+    day = F.to_date(F.to_utc_timestamp("recorded_at", F.current_timezone()))
     lag = F.datediff(day, F.col("change_date"))
     return (
         unique_feed(stream)
@@ -131,7 +132,10 @@ class SnapshotReplay:
         path = f"{self.out}/commits"
         try:
             done = self.spark.read.parquet(path).filter(F.col("batch") < batch_id)
-        except Exception:
+        except AnalysisException as error:
+            # Only a missing folder means that no batch was committed yet.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         last = done.agg(F.max("batch")).first()[0]
         return last
