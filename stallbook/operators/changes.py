@@ -3,8 +3,8 @@
 Each rule returns a :class:`ChangeResult` with one outcome row per change
 (``seq``, ``accepted``, ``reason`` and the row's values after it) and the
 new snapshot of the target table.  Rules whose outcome depends on earlier
-accepted changes of the same key go through :mod:`replay`; the rating rules
-have closed forms over windows and stay JVM-side.
+accepted changes of the same key go through :mod:`replay`; the rating and
+order-line rules have closed forms over windows and stay JVM-side.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.operators import line_flow
 from stallbook.operators import replay as RP
 from stallbook.operators.common import distinct_rows, unique_orders
 from stallbook.operators.guards import assign_complaint_ids
@@ -35,9 +36,7 @@ class ChangeResult:
             self.cached.unpersist()
 
 
-LINE_STATUS_OUTCOME = (
-    "seq long, accepted boolean, reason string, status string, status_change_date date, delivery_date date"
-)
+LINE_STATUS_OUTCOME = ["seq", "accepted", "reason", "status", "status_change_date", "delivery_date"]
 SIMPLE_OUTCOME = "seq long, accepted boolean, reason string"
 COMPLAINT_OUTCOME = (
     "seq long, accepted boolean, reason string, complaint_id long, status string, employee_id long,"
@@ -68,13 +67,18 @@ def _result(res: DataFrame, outcome_ddl: str, table: str, base: DataFrame, chang
 # ----------------------------------------------------------------- line status
 
 
+def _decided_lines(order_lines: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The decided changes, kept for the two writes that need them, and the new lines."""
+    decided = line_flow.decide(order_lines, changes).persist(StorageLevel.MEMORY_AND_DISK)
+    return decided, line_flow.lines_after(order_lines, decided)
+
+
 def advance_line_status(order_lines: DataFrame, changes: DataFrame) -> ChangeResult:
     """Order-line status workflow: processing -> shipped -> delivered -> returned
     (within 30 days of delivery); every other move is refused."""
     ch = changes_for(changes, "order_lines", "update").select(*_CHANGE_FIELDS, *LINE_KEY, "new_status")
-    state = RP.touched(distinct_rows(order_lines), ch, LINE_KEY)
-    res = RP.replay_rows(state, ch, LINE_KEY, RP.line_status_step, LINE_STATUS_OUTCOME, "order_lines")
-    return _result(res, LINE_STATUS_OUTCOME, "order_lines", order_lines, ch, LINE_KEY)
+    decided, lines = _decided_lines(order_lines, ch)
+    return ChangeResult(decided.select(*LINE_STATUS_OUTCOME), lines, cached=decided)
 
 
 # -------------------------------------------------------------- price versions
@@ -163,30 +167,22 @@ def advance_complaint(complaints, users, employees, shop_orders, changes) -> Cha
 # ------------------------------------------------------ line inserts, deletes
 
 
-def line_membership_changes(order_lines, price_history, shop_orders, changes) -> ChangeResult:
-    """Order-line inserts (with defaults) and deletes, replayed per line key."""
-    ch = changes_for(changes, "order_lines", "insert", "delete").select(*_CHANGE_FIELDS, *LINE_KEY, "new_qty")
+def line_changes(order_lines, price_history, shop_orders, changes, ops=("insert", "delete", "update")) -> ChangeResult:
+    """Order-line inserts (with defaults), deletes and status updates, each
+    seeing the earlier accepted ones of its line."""
+    status = ["new_status"] if "update" in ops else []
+    ch = changes_for(changes, "order_lines", *ops).select(*_CHANGE_FIELDS, *LINE_KEY, "new_qty", *status)
     ch = _flag(ch, price_history.select(*VERSION_KEY), VERSION_KEY, "version_exists")
     ch = _flag(ch, shop_orders.select("order_id"), "order_id", "order_exists")
-    state = RP.touched(order_lines, ch, LINE_KEY)
-    res = RP.replay_rows(state, ch, LINE_KEY, RP.line_membership_step, SIMPLE_OUTCOME, "order_lines")
-    result = _result(res, SIMPLE_OUTCOME, "order_lines", order_lines, ch, LINE_KEY)
-    result.extra = ch.select("seq", "order_id", "order_exists")
-    return result
+    decided, lines = _decided_lines(order_lines, ch)
+    extra = decided.select("seq", "op", "order_id", "order_exists")
+    return ChangeResult(decided.select(*LINE_STATUS_OUTCOME), lines, extra, cached=decided)
 
 
-def line_changes(order_lines, price_history, shop_orders, changes) -> ChangeResult:
-    """Every order-line change (insert, delete, status update) of the feed,
-    replayed per line key in seq order."""
-    ch = changes_for(changes, "order_lines", "insert", "delete", "update").select(
-        *_CHANGE_FIELDS, *LINE_KEY, "new_qty", "new_status"
-    )
-    ch = _flag(ch, price_history.select(*VERSION_KEY), VERSION_KEY, "version_exists")
-    ch = _flag(ch, shop_orders.select("order_id"), "order_id", "order_exists")
-    state = RP.touched(order_lines, ch, LINE_KEY)
-    res = RP.replay_rows(state, ch, LINE_KEY, RP.line_change_step, LINE_STATUS_OUTCOME, "order_lines")
-    result = _result(res, LINE_STATUS_OUTCOME, "order_lines", order_lines, ch, LINE_KEY)
-    result.extra = ch.select("seq", "op", "order_id", "order_exists")
+def line_membership_changes(order_lines, price_history, shop_orders, changes) -> ChangeResult:
+    """Order-line inserts and deletes only."""
+    result = line_changes(order_lines, price_history, shop_orders, changes, ops=("insert", "delete"))
+    result.outcomes = result.outcomes.select("seq", "accepted", "reason")
     return result
 
 

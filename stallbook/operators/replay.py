@@ -1,8 +1,7 @@
 """Ordered replay of changes per key.
 
 Whether a change is accepted can depend on which earlier changes of the same
-key were accepted (a line must be shipped before it is delivered, a version
-must be closed before the next one opens), so these rules are a fold over
+key were accepted (a version must be closed before the next one opens), so these rules are a fold over
 each key's changes in ``seq`` order.  The fold is written once, as a pure
 step function ``(state, change) -> (outcome, state)``, and run by
 ``cogroup(...).applyInArrow``: Spark shuffles the touched stored rows and
@@ -24,9 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.sources.tables import LINE_KEY, SCHEMAS
+from stallbook.sources.tables import SCHEMAS
 
-RETURN_DAYS = 30
 ZERO_PRICE = Decimal("0.0000")
 
 
@@ -38,41 +36,6 @@ def _outcome(ch, accepted=False, reason=None, **after):
     return {"seq": ch["seq"], "accepted": accepted, "reason": reason, **after}
 
 
-# ---------------------------------------------------------------- line status
-
-
-def line_status_step(rows: list[dict], ch: dict, return_days: int = RETURN_DAYS):
-    """One status change of an order line.  ``rows`` are the distinct stored
-    rows with the change's key (normally one)."""
-    none = {"status": None, "status_change_date": None, "delivery_date": None}
-    if not rows:
-        return _outcome(ch, reason="not_found", **none), rows
-    if len(rows) > 1:
-        return _outcome(ch, reason="duplicate_key", **none), rows
-    row = rows[0]
-
-    def after(r):
-        return {k: r[k] for k in none}
-
-    if any(c != "status" for c in (ch.get("set_columns") or [])):
-        return _outcome(ch, reason="frozen_column", **after(row)), rows
-    cur, new, day = row["status"], ch.get("new_status"), ch["change_date"]
-    new_row = dict(row)
-    if cur == "being processed" and new == "shipped":
-        new_row["delivery_date"] = None
-    elif cur == "shipped" and new == "delivered":
-        new_row["delivery_date"] = day
-    elif cur == "delivered" and new == "returned":
-        dd = row["delivery_date"]
-        if dd is None or day is None or (day - dd).days > return_days:
-            return _outcome(ch, reason="return_window_expired", **after(row)), rows
-    else:
-        return _outcome(ch, reason="invalid_transition", **after(row)), rows
-    new_row["status"] = new
-    new_row["status_change_date"] = day
-    return _outcome(ch, accepted=True, **after(new_row)), [new_row]
-
-
 # ------------------------------------------------------------- price versions
 
 
@@ -183,49 +146,6 @@ def complaint_step(row: dict | None, ch: dict):
     return _outcome(ch, accepted=True, **after(new)), new
 
 
-# ------------------------------------------------------ order line membership
-
-
-def line_membership_step(rows: list[dict], ch: dict):
-    """Insert or delete of an order line; ``rows`` hold every stored row with
-    the key (repeats included)."""
-    if ch["op"] == "insert":
-        if rows:
-            return _outcome(ch, reason="duplicate_key"), rows
-        if not (ch.get("version_exists") and ch.get("order_exists")):
-            return _outcome(ch, reason="missing_parent"), rows
-        qty = ch.get("new_qty") if _listed(ch, "qty") else 1
-        if qty is None or qty <= 0:
-            return _outcome(ch, reason="out_of_range"), rows
-        new = {k: ch[k] for k in LINE_KEY}
-        new.update(
-            qty=qty,
-            status="being processed",
-            status_change_date=ch["change_date"],
-            delivery_date=None,
-        )
-        return _outcome(ch, accepted=True), [new]
-    if ch["op"] == "delete":
-        if not rows:
-            return _outcome(ch, reason="not_found"), rows
-        return _outcome(ch, accepted=True), []
-    return _outcome(ch, reason="operation_forbidden"), rows
-
-
-def line_change_step(rows: list[dict], ch: dict):
-    """Any order-line change: inserts and deletes by membership, updates by
-    the status workflow (on the distinct stored rows)."""
-    if ch["op"] != "update":
-        out, new = line_membership_step(rows, ch)
-        return dict(out, status=None, status_change_date=None, delivery_date=None), new
-    distinct = []
-    for r in rows:
-        if r not in distinct:
-            distinct.append(r)
-    out, new = line_status_step(distinct, ch)
-    return out, (new if out["accepted"] else rows)
-
-
 # ------------------------------------------------------------ batch driver
 
 
