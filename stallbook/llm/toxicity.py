@@ -1,8 +1,9 @@
 """Toxicity scores from averaged subword embeddings and a linear softmax.
 
 Every run of three to five bytes inside a word, its edges included, is hashed to
-a bucket that owns a small vector.  A text is the mean of its subwords'
-vectors, and a two-class softmax reads the mean.  Vectors and softmax are
+a bucket that owns a small vector.  A text is the mean of its different
+subwords' vectors, so repeated words do not drown the others, and a two-class
+softmax reads the mean.  Vectors and softmax are
 trained together, so a misspelt word still scores through the runs it shares
 with known ones.  Because the last layer is linear, each bucket's share of the
 score is one number, and scoring a text is one pass over its bytes.
@@ -10,7 +11,6 @@ score is one number, and scoring a text is one pass over its bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,8 +39,8 @@ class Toxicity:
     bias: float
 
 
-def subwords(piece: Piece) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
-    """Text edges in a padded copy, and for each length the starts and buckets of its subwords."""
+def subwords(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
+    """Text and bucket of each different subword of a piece's texts, in order of texts."""
     rows = np.repeat(np.arange(1, piece.rows + 1), np.diff(piece.ends))
     data = np.full(len(piece.data) + piece.rows + 1, 32, np.uint8)
     data[np.arange(len(piece.data)) + rows] = _FOLD[piece.data]
@@ -48,32 +48,29 @@ def subwords(piece: Piece) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.nd
     np.cumsum(data == 32, out=blanks[1:])
     sums = prefix_sums(data)
     down = power("down", len(data))
-
-    def each():
-        for n in LENGTHS:
-            if len(data) < n:
-                continue
-            last = len(data) - n + 1
-            # Only the first and the last byte may lie outside the word.
-            at = np.flatnonzero(blanks[n - 1 : n - 1 + last] == blanks[1 : 1 + last])
-            h = (sums[at + n] - sums[at]) * down[at]
-            yield at, ((h * np.uint64(0xD6E8FEB86659FD93 + 2 * n)) >> np.uint64(64 - BITS)).astype(np.int32)
-
-    return piece.ends + np.arange(piece.rows + 1), each()
+    text = np.repeat(np.arange(piece.rows), np.diff(piece.ends) + 1)
+    found = [np.zeros(0, np.int64)]
+    for n in LENGTHS:
+        if len(data) < n:
+            continue
+        last = len(data) - n + 1
+        # Only the first and the last byte may lie outside the word.
+        at = np.flatnonzero(blanks[n - 1 : n - 1 + last] == blanks[1 : 1 + last])
+        h = (sums[at + n] - sums[at]) * down[at]
+        bucket = (h * np.uint64(0xD6E8FEB86659FD93 + 2 * n)) >> np.uint64(64 - BITS)
+        found.append(text[at] << BITS | bucket.astype(np.int64))
+    keys = np.sort(np.concatenate(found))
+    keys = keys[np.diff(keys, prepend=-1) != 0]
+    return keys >> BITS, keys & ((1 << BITS) - 1)
 
 
 def scores(texts: pa.Array, model: Toxicity) -> np.ndarray:
     """The toxic class's probability for each text; the bias alone decides for one without words."""
     out = np.empty(len(texts))
     for piece in pieces(texts):
-        edges, each = subwords(piece)
-        total, count = np.zeros(piece.rows), np.zeros(piece.rows)
-        for at, bucket in each:
-            sums = np.zeros(len(at) + 1)
-            np.cumsum(model.share[bucket], out=sums[1:])
-            cut = np.searchsorted(at, edges)
-            total += np.diff(sums[cut])
-            count += np.diff(cut)
+        text, bucket = subwords(piece)
+        total = np.bincount(text, weights=model.share[bucket], minlength=piece.rows)
+        count = np.bincount(text, minlength=piece.rows)
         out[piece.first : piece.first + piece.rows] = model.bias + SCALE * total / np.maximum(count, 1)
     return 1 / (1 + np.exp(-np.clip(out, -50, 50)))
 
@@ -86,10 +83,8 @@ def train(texts: pa.Array, toxic: np.ndarray, size: int = 4, passes: int = 8, ra
 
     def found():
         for piece in pieces(texts):
-            edges, each = subwords(piece)
-            parts = [(np.searchsorted(edges, at, "right") - 1 + piece.first, bucket) for at, bucket in each]
-            if parts:
-                yield tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+            text, bucket = subwords(piece)
+            yield text + piece.first, bucket
 
     counts = Counts.of(found(), len(texts), 1 << BITS, least_rows=3)
     table = rng.normal(0, 0.1, (len(counts.names), size)).astype(np.float32)
@@ -108,11 +103,11 @@ def train(texts: pa.Array, toxic: np.ndarray, size: int = 4, passes: int = 8, ra
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 2400) -> Toxicity:
-    """Learns ``labels.toxic`` from at most ``max_rows`` labelled texts of ``docs``.
+    """Learns ``labels.toxic`` from at most ``max_rows`` labelled texts of ``docs``, half of them toxic.
 
     Without any label every text scores one half and none is rejected.
     """
-    texts, toxic = labelled_sample(docs, labels, "toxic", {1: max_rows // 4, 0: max_rows - max_rows // 4})
+    texts, toxic = labelled_sample(docs, labels, "toxic", {1: max_rows // 2, 0: max_rows // 2})
     if not len(texts):
         return Toxicity(np.zeros(1 << BITS, np.float32), -1e-9)
     return train(texts, toxic)

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,12 @@ def test_scores_without_labels_or_texts(spark, module):
     assert module.with_score(docs.where("false"), model).count() == 0
 
 
+def test_repeated_words_do_not_change_a_toxicity_score():
+    share = np.random.default_rng(1).normal(size=1 << toxicity.BITS).astype(np.float32)
+    once, often = toxicity.scores(pa.array(["loser plain", "plain " * 5000 + "loser"]), toxicity.Toxicity(share / 1000, 0.1))
+    assert once == pytest.approx(often)
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     warc.register(spark)
     html = ["<p>same</p>", "<p>same</p>", None, "", "é" * 40000, "\r\n\r\n"]
