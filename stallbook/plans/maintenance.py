@@ -75,9 +75,11 @@ def cascade_set_null(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delete_users(spark: SparkSession, base: str) -> DataFrame:
+    """Delete every user whose id ends in 7; ids that only orders name are reported too."""
     t = read_tables(spark, base, ["users", "shop_orders", "ratings", "replies", "complaints"])
     run = new_run_dir(spark, "delete_users")
-    ids = t["users"].select("user_id").filter(F.col("user_id") % 10 == 7).distinct()
+    ids = t["users"].select("user_id").unionByName(t["shop_orders"].select("user_id"))
+    ids = ids.filter(F.col("user_id") % 10 == 7).distinct()
     new, report = K.delete_users(t, ids)
     report = _report(spark, report, run)
     for name, df in new.items():

@@ -58,6 +58,15 @@ def test_unknown_employees_change_nothing(spark):
     assert [r.complaint_id for r in cleared.collect()] == [10]
 
 
+def test_users_known_only_from_orders_are_reported(spark, tmp_path):
+    ids = {"users": [7, 17, 8], "shop_orders": [17, 27, 27, 8], "ratings": [7, 7], "replies": [], "complaints": [7, 8]}
+    for name, users in ids.items():
+        rows = [tuple(u if c == "user_id" else None for c in SCHEMAS[name].fieldNames()) for u in users]
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(table_path(str(tmp_path), name))
+    report = {tuple(r) for r in maintenance.delete_users(spark, str(tmp_path)).collect()}
+    assert report == {(7, True, None, 4), (17, False, "operation_forbidden", 0), (27, False, "not_found", 0)}
+
+
 def test_new_totals_keep_repeated_orders(spark):
     schema = "order_id long, total_product_cost decimal(19,4), total_shipping_cost decimal(19,4)"
     orders = spark.createDataFrame([(1, None, None), (1, None, None), (2, None, None)], schema)
