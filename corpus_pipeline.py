@@ -21,14 +21,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps one document of each group of similar texts, the one with the smallest id.
+    """Keeps one row of each group of similar texts, the one with the smallest id.
 
-    Of repeated rows of that document one stays; texts without words all stay.
+    Rows are told apart by id and text, as ids may be missing or repeat; a
+    missing id comes last.  Texts without words all stay.
     """
-    found = minhash.near_duplicates(docs)
-    gone = found.where(~F.col("kept")).select(F.struct("doc_id").alias("__id")).distinct()
-    rest = docs.withColumn("__id", F.struct("doc_id")).join(gone, "__id", "anti").drop("__id")
-    return rest.dropDuplicates()
+    found = minhash.near_duplicates(docs).where("group is not null")
+    texts = found.groupBy("group", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "version").alias("__key")).agg(F.count("*").alias("n"))
+    texts = stored(texts, "corpus")
+    first = texts.groupBy("group").agg(F.min("__key").alias("__key"))
+    marked = texts.join(first.withColumn("first", F.lit(True)), ["group", "__key"], "left")
+    keyed = docs.withColumn("__key", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.xxhash64("text").alias("version")))
+    rest = keyed.join(marked.where("first is null or n > 1").select("__key"), "__key", "anti").select(*docs.columns)
+    # Of several rows with the id and text that stay, one is taken.
+    repeated = keyed.join(marked.where("first and n > 1").select("__key"), "__key", "semi")
+    one = repeated.groupBy("__key").agg(F.min(F.struct(*docs.columns)).alias("__row"))
+    return rest.unionByName(one.select("__row.*"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

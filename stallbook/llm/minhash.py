@@ -210,21 +210,26 @@ def _links_apart(members: DataFrame, groups: DataFrame, sets: DataFrame, percent
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups the rows of ``docs`` (``doc_id``, ``text``) by similar texts.
 
-    Returns ``doc_id``, ``n_shingles``, ``same`` (equal for equal sets),
+    Returns ``doc_id``, ``version`` (which tells texts with the same id apart),
+    ``n_shingles``, ``group`` (equal for all rows of a group),
     ``component_id`` (the smallest id reachable over links) and ``kept`` (the
     row has that id).  Two sets are linked if they share at least ``percent``
-    of their union.  Null texts and texts without words have no shingle and
-    stand alone; repeated rows each get the result of their text.
+    of their union.  Null texts and texts without words have no shingle and no
+    group, and stand alone; repeated rows each get the result of their text.
 
     Candidates that share a band are first compared with one row that the band
     draws by lot, which joins large groups with few comparisons.  In bands whose
     rows are still apart, all are then compared with each other in blocks, so
     no candidate pair is left out.
     """
-    found = docs.select("doc_id", _sketch(width)("text").alias("sketch")).select("doc_id", "sketch.*")
+    version = F.xxhash64("text").alias("version")
+    found = docs.select("doc_id", version, _sketch(width)("text").alias("sketch")).select("doc_id", "version", "sketch.*")
     found = stored(found, "near-duplicates")
     kinds = found.where("same is not null").groupBy("same").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("registers").alias("registers")
+        F.min("doc_id").alias("doc_id"),
+        F.min(F.struct("doc_id", "version")).alias("id"),
+        F.max("n_shingles").alias("n_shingles"),
+        F.max("registers").alias("registers"),
     )
     kinds = stored(kinds, "near-duplicates")
     bands = F.transform(
@@ -234,9 +239,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     bands = kinds.select(F.explode(bands).alias("band"), "same")
     drawn = bands.groupBy("band").agg(F.count("*").alias("n"), F.min_by("same", F.xxhash64("band", "same")).alias("drawn"))
     members = stored(bands.join(drawn.where("n > 1"), "band").select("band", "same", "drawn"), "near-duplicates")
-    wanted = members.select("same").distinct().join(kinds.select("same", "doc_id"), "same").select("same", F.struct("doc_id").alias("id"))
-    texts = docs.select(F.struct("doc_id").alias("id"), "text").join(wanted, "id").select("same", _set(width)("text").alias("found"))
-    # Of texts with the same id, only the one that was meant has this hash.
+    wanted = members.select("same").distinct().join(kinds.select("same", "id"), "same")
+    texts = docs.select(F.struct("doc_id", version).alias("id"), "text").join(wanted, "id").select("same", _set(width)("text").alias("found"))
     sets = stored(texts.where("found.same = same").select("same", "found.set").dropDuplicates(["same"]), "near-duplicates")
     links = stored(_drawn_links(members, kinds, sets, percent), "near-duplicates")
     more = stored(_links_apart(members, components(links), sets, percent), "near-duplicates")
@@ -245,13 +249,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     named = kinds.select("same", "doc_id").join(groups.toDF("same", "group"), "same", "left")
     named = named.withColumn("group", F.coalesce("group", "same"))
     least = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(least, "group").select("same", "component_id")
-    out = found.select("doc_id", "n_shingles", "same").join(named, "same", "left")
+    named = named.join(least, "group").select("same", "group", "component_id")
+    out = found.select("doc_id", "version", "n_shingles", "same").join(named, "same", "left")
     out = out.withColumn("component_id", F.when(F.col("same").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-    return out.select("doc_id", "n_shingles", "same", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return out.select("doc_id", "version", "n_shingles", "group", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def document_copies(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups over all documents, by shingles of four words."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
-    return near_duplicates(docs, width=4).drop("same")
+    return near_duplicates(docs, width=4).drop("version", "group")

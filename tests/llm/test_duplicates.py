@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stallbook.llm import leaks, minhash, repeats, vectors
 from stallbook.llm.components import components
 
@@ -67,6 +68,19 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert found == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_one_row_of_each_group_stays_when_ids_are_missing_or_repeat(spark):
+    a, b, c, d, e, f = (" ".join(RNG.choice(WORDS) for _ in range(60)) for _ in range(6))
+    near = a + " more"
+    rows = [(1, a, "x"), (1, near, "x"), (None, a, "x"), (None, b, "x"), (None, c, "x"), (None, c, "y")]
+    rows += [(2, d, "x"), (3, d, "x"), (3, e, "x"), (3, f, "x"), (4, f, "x"), (5, "", "x"), (5, "", "x"), (None, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    first = [r for r in kept if r[0] == 1]
+    assert len(first) == 1 and first[0] in rows[:2]
+    want = [(None, b, "x"), (None, c, "x"), (2, d, "x"), (3, e, "x"), (3, f, "x"), (5, "", "x"), (5, "", "x"), (None, None, "x")]
+    assert Counter(r for r in kept if r[0] != 1) == Counter(want)
+
+
 def test_repeats_equal_brute_force(docs, texts):
     length = 60
     raw = {i: (t or "").encode() for i, t in texts}
