@@ -107,8 +107,9 @@ def apply_change_feed(spark: SparkSession, base: str) -> DataFrame:
 
     Order-line changes run first (their fold covers inserts, deletes and the
     status workflow together); ratings are then checked against the new
-    lines, and touched orders get their totals recomputed.  Returns one row
-    per distinct seq with its target, op, acceptance and reason.
+    lines, and touched orders get their totals recomputed.  Changes without a
+    rule are refused as 'no_rule'.  Returns one row per distinct seq with its
+    target, op, acceptance and reason.
     """
     from stallbook.operators.guards import guard_immutable
     from stallbook.sources.feed import check_changes
@@ -150,8 +151,11 @@ def apply_change_feed(spark: SparkSession, base: str) -> DataFrame:
     for o in decided[1:]:
         outcome = outcome.unionByName(o)
     early = refused_early.select("seq", F.lit(False).alias("accepted"), "reason")
+    outcome = outcome.unionByName(early)
+    # What no table's rule decided, such as a deleted rating.
+    unruled = shape.select("seq").join(outcome.select("seq"), "seq", "left_anti")
     log = (
-        outcome.unionByName(early)
+        outcome.unionByName(unruled.select("seq", F.lit(False).alias("accepted"), F.lit("no_rule").alias("reason")))
         .join(shape.select("seq", "target_table", "op"), "seq")
         .select("seq", "target_table", "op", "accepted", "reason")
     )

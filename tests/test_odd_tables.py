@@ -67,6 +67,19 @@ def test_users_known_only_from_orders_are_reported(spark, tmp_path):
     assert report == {(7, True, None, 4), (17, False, "operation_forbidden", 0), (27, False, "not_found", 0)}
 
 
+def test_changes_without_a_rule_are_logged_as_refused(spark, tmp_path):
+    day = dt.date(2020, 1, 1)
+    key = {"shop_name": "s", "product_id": 1, "price_start": day, "order_id": 1, "user_id": 1, "complaint_id": 1}
+    kinds = [("ratings", "delete"), ("complaints", "delete"), ("shop_orders", "insert"), ("shop_orders", "delete"), ("ratings", "update")]
+    feed = [{"seq": n, "change_date": day, "target_table": t, "op": op, **key} for n, (t, op) in enumerate(kinds)]
+    for name, schema in SCHEMAS.items():
+        rows = [tuple(r.get(c) for c in schema.fieldNames()) for r in feed] if name == "table_changes" else []
+        spark.createDataFrame(rows, schema).write.parquet(table_path(str(tmp_path), name))
+    log = sorted((r.seq, r.accepted, r.reason) for r in changes.apply_change_feed(spark, str(tmp_path)).collect())
+    reasons = ["no_rule", "no_rule", "no_rule", "operation_forbidden", "not_found"]
+    assert log == [(n, False, reason) for n, reason in enumerate(reasons)]
+
+
 def test_new_totals_keep_repeated_orders(spark):
     schema = "order_id long, total_product_cost decimal(19,4), total_shipping_cost decimal(19,4)"
     orders = spark.createDataFrame([(1, None, None), (1, None, None), (2, None, None)], schema)
