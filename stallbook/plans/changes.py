@@ -15,17 +15,34 @@ from stallbook.operators import changes as CH
 from stallbook.operators.changes import totals_of_orders
 from stallbook.operators import pricing as P
 from stallbook.session import new_run_dir
+from stallbook.sources.feed import unique_changes
 from stallbook.sources.tables import read_tables
 
 
-def write_change_result(spark: SparkSession, job: str, result: CH.ChangeResult, table: str) -> tuple[str, DataFrame]:
-    """Write the new ``table`` snapshot, all outcomes and the refused changes."""
+def with_status_text(refused: DataFrame, changes: DataFrame) -> DataFrame:
+    """Adds ``message``, which names the old and new status of each step the workflow does not allow."""
+    proposed = unique_changes(changes).select("seq", "new_status")
+    old, new = (F.coalesce(c, F.lit("(null)")) for c in ("status", "new_status"))
+    text = F.format_string("Cannot update status from %s to %s", old, new)
+    return refused.join(proposed, "seq", "left").withColumn(
+        "message", F.when(F.col("reason") == "invalid_transition", text)
+    ).drop("new_status")
+
+
+def write_change_result(
+    spark: SparkSession, job: str, result: CH.ChangeResult, table: str, status_changes: DataFrame | None = None
+) -> tuple[str, DataFrame]:
+    """Write the new ``table`` snapshot, all outcomes and the refused changes,
+    these with a text if ``status_changes`` holds the changes they come from."""
     run = new_run_dir(spark, job)
     result.outcomes.write.mode("overwrite").parquet(f"{run}/outcomes")
     result.table.write.mode("overwrite").parquet(f"{run}/{table}")
     outcomes = spark.read.parquet(f"{run}/outcomes")
     if "accepted" in outcomes.columns:
-        outcomes.filter(~F.col("accepted")).write.mode("overwrite").parquet(f"{run}/rejected")
+        refused = outcomes.filter(~F.col("accepted"))
+        if status_changes is not None:
+            refused = with_status_text(refused, status_changes)
+        refused.write.mode("overwrite").parquet(f"{run}/rejected")
     result.release()
     return run, outcomes
 
@@ -55,7 +72,7 @@ def price_version_changes(spark: SparkSession, base: str) -> DataFrame:
 
 def advance_line_status(spark: SparkSession, base: str) -> DataFrame:
     ol, tc = _tables(spark, base, "order_lines", "table_changes")
-    return write_change_result(spark, "advance_line_status", CH.advance_line_status(ol, tc), "order_lines")[1]
+    return write_change_result(spark, "advance_line_status", CH.advance_line_status(ol, tc), "order_lines", tc)[1]
 
 
 def update_rating(spark: SparkSession, base: str) -> DataFrame:
@@ -75,7 +92,7 @@ def file_complaint(spark: SparkSession, base: str) -> DataFrame:
 
 def advance_complaint(spark: SparkSession, base: str) -> DataFrame:
     c, u, e, so, tc = _tables(spark, base, "complaints", "users", "employees", "shop_orders", "table_changes")
-    return write_change_result(spark, "advance_complaint", CH.advance_complaint(c, u, e, so, tc), "complaints")[1]
+    return write_change_result(spark, "advance_complaint", CH.advance_complaint(c, u, e, so, tc), "complaints", tc)[1]
 
 
 def refresh_order_totals(spark: SparkSession, base: str) -> DataFrame:

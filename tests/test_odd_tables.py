@@ -80,6 +80,21 @@ def test_changes_without_a_rule_are_logged_as_refused(spark, tmp_path):
     assert log == [(n, False, reason) for n, reason in enumerate(reasons)]
 
 
+@pytest.mark.parametrize("job, table", [(changes.advance_line_status, "order_lines"), (changes.advance_complaint, "complaints")])
+def test_refused_steps_name_both_statuses(spark, tmp_path, job, table):
+    day = dt.date(2020, 1, 1)
+    row = {"shop_name": "s", "product_id": 1, "price_start": day, "order_id": 1, "complaint_id": 1, "status": "returned"}
+    change = {**row, "change_date": day, "target_table": table, "op": "update", "set_columns": ["status"]}
+    feed = [{**change, "seq": 1, "new_status": "shipped"}, {**change, "seq": 2}, {**change, "seq": 3, "order_id": 2, "complaint_id": 2}]
+    for name, schema in SCHEMAS.items():
+        rows = {"table_changes": feed, table: [row]}.get(name, [])
+        spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema).write.parquet(table_path(str(tmp_path), name))
+    run = os.path.dirname(job(spark, str(tmp_path)).inputFiles()[0].rpartition("/")[0])
+    found = {r.seq: r.message for r in spark.read.parquet(f"{run}/rejected").collect()}
+    text = "Cannot update status from returned to "
+    assert found == {1: f"{text}shipped", 2: f"{text}(null)", 3: None}
+
+
 def test_new_totals_keep_repeated_orders(spark):
     schema = "order_id long, total_product_cost decimal(19,4), total_shipping_cost decimal(19,4)"
     orders = spark.createDataFrame([(1, None, None), (1, None, None), (2, None, None)], schema)
