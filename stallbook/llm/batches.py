@@ -6,6 +6,7 @@ follow the longest text and not the batch.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ import pyarrow as pa
 
 PIECE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
+#: Sums modulo 2^64 can't tell some spans of 512 bytes or more apart, whatever the base.
+_LONG_WORD = 256
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -83,10 +86,21 @@ def prefix_sums(data: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes from each start to its end, alike wherever they stand."""
+    """A 64-bit hash of the bytes from each start to its end, alike wherever they stand.
+
+    Only for spans under 512 bytes; ``word_hashes`` has no such limit.
+    """
     return mixed((sums[ends] - sums[starts]) * power("down", len(sums))[starts])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word ``data[start:end]``, of any length; words must not overlap."""
+    out = span_hashes(prefix_sums(data), starts, ends)
+    for k in np.flatnonzero(ends - starts >= _LONG_WORD):
+        out[k] = int.from_bytes(hashlib.blake2b(data[starts[k] : ends[k]], digest_size=8).digest(), "little")
+    return out
+
+
 def words(piece: Piece, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the runs without separator bytes, and where each text's runs begin.
 

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.llm.batches import Piece, pieces, prefix_sums, span_hashes
+from stallbook.llm.batches import Piece, pieces, word_hashes
 
 BLOCK_BYTES = 8 << 20
 _LETTER, _NUMBER, _MARK, _BLANK, _SPECIAL = range(5)
@@ -228,7 +228,7 @@ def encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndar
             starts, special = word_starts(part, vocabulary.special)
             ends = np.append(starts[1:], len(part.data))
             named |= {offset + a: token for a, token in special.items()}
-            hashes.append(span_hashes(prefix_sums(part.data), starts, ends))
+            hashes.append(word_hashes(part.data, starts, ends))
             spans.append(np.column_stack([starts, ends]) + offset)
             counts.append(np.diff(np.searchsorted(starts, part.ends)))
         spans = np.concatenate(spans)

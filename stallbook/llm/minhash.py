@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from stallbook.llm.batches import LOWER, mixed, pieces, prefix_sums, span_hashes, words
+from stallbook.llm.batches import LOWER, mixed, pieces, word_hashes, words
 from stallbook.llm.components import components
 from stallbook.session import stored
 
@@ -39,7 +39,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     found, sizes = [np.zeros(0, np.uint64)], []
     for piece in pieces(texts):
         starts, ends, cuts = words(piece, _BLANK)
-        word = span_hashes(prefix_sums(LOWER[piece.data]), starts, ends)
+        word = word_hashes(LOWER[piece.data], starts, ends)
         last = np.repeat(cuts[1:], np.diff(cuts))
         at = np.arange(len(word))
         whole = np.flatnonzero((at + width <= last) | (at == np.repeat(cuts[:-1], np.diff(cuts))))

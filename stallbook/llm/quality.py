@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.llm.batches import LOWER, pieces, prefix_sums, span_hashes, words
+from stallbook.llm.batches import LOWER, pieces, word_hashes, words
 from stallbook.llm.samples import Adam, Counts, held_out, labelled_sample
 
 BITS = 17
@@ -48,7 +48,7 @@ def features(texts: pa.Array, lengths: np.ndarray) -> tuple[Counts, np.ndarray]:
     found, stats = [], []
     for piece in pieces(texts):
         starts, ends, cuts = words(piece, _BLANK)
-        name = span_hashes(prefix_sums(LOWER[piece.data]), starts, ends) >> np.uint64(64 - BITS)
+        name = word_hashes(LOWER[piece.data], starts, ends) >> np.uint64(64 - BITS)
         row = np.repeat(np.arange(piece.rows), np.diff(cuts))
         found.append((row + piece.first, name.astype(np.int64)))
         size = np.diff(piece.ends)

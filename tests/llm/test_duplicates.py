@@ -15,9 +15,13 @@ RNG = random.Random(4)
 WORDS = ["".join(RNG.choice("abcdeé") for _ in range(4)) for _ in range(400)]
 
 
+#: Two different words of 1,024 letters that hashes by powers modulo 2^64 can't tell apart.
+LONG_WORDS = ["".join("ab"[(k.bit_count() + turned) % 2] for k in range(1024)) for turned in (0, 1)]
+
+
 def _texts():
     base = [[RNG.choice(WORDS) for _ in range(120)] for _ in range(4)]
-    texts = [None, "", "  \n", "Word", "word", "two words", "x " * 3000]
+    texts = [None, "", "  \n", "Word", "word", "two words", "x " * 3000, *LONG_WORDS]
     for words in base:
         for edits in (0, 0, 1, 2, 4, 8):
             copy = list(words)

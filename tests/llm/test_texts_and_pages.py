@@ -13,11 +13,13 @@ import corpus_pipeline
 from stallbook.llm import bpe, language, quality, toxicity, url_rules, warc
 
 ODD = [None, "", " ", "\n\n a", "it's we'll 's !'s I'd've", "<|endoftext|> x <|endoftext|>", "aaaa aaaaaaa", "日本語 é\u3000x \xa0", "12a३ ...", "x" * 50000]
+#: Different words of 1,024 letters that hashes by powers modulo 2^64 can't tell apart.
+LONG_WORDS = " ".join("".join("ab"[(k.bit_count() + turned) % 2] for k in range(1024)) for turned in (0, 1))
 
 
 def test_tokens_equal_the_tokenizers_library(spark):
     rng = random.Random(2)
-    texts = ODD + ["".join(rng.choice("ab's rvelmtd  \n\té中😀12!.") for _ in range(60)) for _ in range(300)]
+    texts = ODD + [LONG_WORDS] + ["".join(rng.choice("ab's rvelmtd  \n\té中😀12!.") for _ in range(60)) for _ in range(300)]
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     vocabulary = bpe.default_vocabulary()
