@@ -10,6 +10,8 @@ order-line rules have closed forms over windows and stay JVM-side.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -51,7 +53,24 @@ def _flag(df: DataFrame, other: DataFrame, on, name: str) -> DataFrame:
     cols = on if isinstance(on, list) else [on]
     # Only rows that a change names need to be made distinct.
     marks = other.join(df.select(*cols).distinct(), cols, "left_semi").distinct().withColumn(name, F.lit(True))
-    return df.join(marks, cols, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+    # Most changes lack some key; those match nothing, and are spread over all tasks.
+    lacking = reduce(or_, [F.col(c).isNull() for c in cols])
+    df = df.withColumn("_spread", F.when(lacking, F.xxhash64("seq")).otherwise(0))
+    found = df.join(marks.withColumn("_spread", F.lit(0).cast("bigint")), [*cols, "_spread"], "left")
+    return found.withColumn(name, F.coalesce(F.col(name), F.lit(False))).drop("_spread")
+
+
+def _flag_at(df: DataFrame, other: DataFrame, turns: DataFrame, on: list[str], name: str) -> DataFrame:
+    """As ``_flag``, at the moment of each change.
+
+    ``turns`` holds the accepted changes that add or remove a row of
+    ``other``: ``on``, ``seq`` and ``there``, whether the row is there from
+    then on.  The last one before a change decides, and else what is stored.
+    """
+    df = _flag(df, other, on, name)
+    turns = turns.groupBy(*on).agg(F.collect_list(F.struct("seq", "there")).alias("_turns"))
+    last = F.array_max(F.filter("_turns", lambda t: t["seq"] < F.col("seq")))
+    return df.join(turns, on, "left").withColumn(name, F.coalesce(last["there"], F.col(name))).drop("_turns")
 
 
 def _result(res: DataFrame, outcome_ddl: str, table: str, base: DataFrame, changes: DataFrame, key) -> ChangeResult:
@@ -167,18 +186,57 @@ def advance_complaint(complaints, users, employees, shop_orders, changes) -> Cha
 # ------------------------------------------------------ line inserts, deletes
 
 
-def line_changes(order_lines, price_history, shop_orders, changes, ops=("insert", "delete", "update")) -> ChangeResult:
+def added_versions(price_outcomes: DataFrame, changes: DataFrame) -> DataFrame:
+    """The price versions that accepted changes add, with the ``seq`` they are ``there`` from."""
+    inserts = changes_for(changes, "price_history", "insert")
+    return inserts.join(price_outcomes.where("accepted"), "seq", "left_semi").select(*VERSION_KEY, "seq", F.lit(True).alias("there"))
+
+
+def line_changes(
+    order_lines, price_history, shop_orders, changes, ops=("insert", "delete", "update"), versions: DataFrame | None = None
+) -> ChangeResult:
     """Order-line inserts (with defaults), deletes and status updates, each
-    seeing the earlier accepted ones of its line."""
+    seeing the earlier accepted ones of its line.
+
+    With ``versions`` (see ``added_versions``) a line may also use a price
+    version that the feed added before it.
+    """
     status = ["new_status"] if "update" in ops else []
     ch = changes_for(changes, "order_lines", *ops).select(*_CHANGE_FIELDS, *LINE_KEY, "new_qty", *status)
-    ch = _flag(ch, price_history.select(*VERSION_KEY), VERSION_KEY, "version_exists")
+    stored_versions = price_history.select(*VERSION_KEY)
+    if versions is None:
+        ch = _flag(ch, stored_versions, VERSION_KEY, "version_exists")
+    else:
+        ch = _flag_at(ch, stored_versions, versions, VERSION_KEY, "version_exists")
     ch = _flag(ch, shop_orders.select("order_id"), "order_id", "order_exists")
     decided, lines = _decided_lines(order_lines, ch)
-    extra = decided.select("seq", "op", "order_id", "order_exists")
+    extra = decided.select("seq", "op", *LINE_KEY, "change_date", "order_exists")
     return ChangeResult(decided.select(*LINE_STATUS_OUTCOME), lines, extra, cached=decided)
 
 
+def line_status_history(order_lines, price_history, listings, shop_orders, changes) -> DataFrame:
+    """Every status each order line has held, with the days it began and ended.
+
+    Price-version and order-line changes apply together in seq order, so a
+    line may be added at a version that the feed added before it.  One row per
+    line and status: ``from_seq`` is the change that gave it (NULL if stored)
+    and ``to_date`` the day of the accepted change that ended it, a delete
+    included (NULL while it lasts).  Exact repeated rows count once; different
+    rows with one key give a row each.
+    """
+    prices = price_version_changes(price_history, listings, changes)
+    result = line_changes(order_lines, price_history, shop_orders, changes, versions=added_versions(prices.outcomes, changes))
+    events = result.outcomes.where("accepted").join(result.extra, "seq")
+    ends = events.groupBy(*LINE_KEY).agg(F.min_by("change_date", "seq").alias("to_date"))
+    stored = distinct_rows(order_lines).join(ends, LINE_KEY, "left")
+    stored = stored.select(*LINE_KEY, "status", F.lit(None).cast("bigint").alias("from_seq"), F.col("status_change_date").alias("from_date"), "to_date")
+    following = F.lead("change_date").over(Window.partitionBy(*LINE_KEY).orderBy("seq"))
+    given = events.withColumn("to_date", following).where("op <> 'delete'")
+    return stored.unionByName(
+        given.select(*LINE_KEY, "status", F.col("seq").alias("from_seq"), F.col("status_change_date").alias("from_date"), "to_date")
+    )
+
+
 def line_membership_changes(order_lines, price_history, shop_orders, changes) -> ChangeResult:
     """Order-line inserts and deletes only."""
     result = line_changes(order_lines, price_history, shop_orders, changes, ops=("insert", "delete"))
@@ -212,20 +270,24 @@ def _valid_rating() -> Column:
     return F.coalesce(F.col("new_rating").between(1, 5), F.lit(False))
 
 
-def rating_changes(ratings, order_lines, shop_orders, changes, ops=("insert", "update")) -> ChangeResult:
+def rating_changes(
+    ratings, order_lines, shop_orders, changes, ops=("insert", "update"), line_turns: DataFrame | None = None
+) -> ChangeResult:
     """Rating inserts (purchaser only, one per key) and updates (rating and
     date only; the date becomes the change date), in closed form.
 
     Inserts never depend on updates, and an update depends only on whether
     its key existed (stored, or added by an earlier accepted insert) and on
     the last accepted value before it, so the whole replay is windows over
-    each key's changes.
+    each key's changes.  ``line_turns`` (``LINE_KEY``, ``seq``, ``there``)
+    tells which lines the feed adds and removes between its ratings.
     """
     ch = changes_for(changes, "ratings", *ops).select(
         *_CHANGE_FIELDS, *RATING_KEY, "new_rating"
     )
+    # Only ratings that a change names are looked at.
     stored = (
-        distinct_rows(ratings)
+        distinct_rows(RP.touched(ratings, ch, RATING_KEY))
         .groupBy(*RATING_KEY)
         .agg(
             F.count(F.lit(1)).alias("n_stored"),
@@ -234,7 +296,10 @@ def rating_changes(ratings, order_lines, shop_orders, changes, ops=("insert", "u
         )
     )
     ch = ch.join(stored, RATING_KEY, "left").withColumn("n_stored", F.coalesce("n_stored", F.lit(0)))
-    ch = _flag(ch, order_lines.select(*LINE_KEY), LINE_KEY, "line_exists")
+    if line_turns is None:
+        ch = _flag(ch, order_lines.select(*LINE_KEY), LINE_KEY, "line_exists")
+    else:
+        ch = _flag_at(ch, order_lines.select(*LINE_KEY), line_turns, LINE_KEY, "line_exists")
     owners = unique_orders(shop_orders.select("order_id", F.col("user_id").alias("owner_id")))
     ch = ch.join(owners, "order_id", "left")
 

@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 from stallbook.operators import changes as CH
 from stallbook.operators.changes import totals_of_orders
 from stallbook.operators import pricing as P
-from stallbook.session import new_run_dir
+from stallbook.session import new_run_dir, stored
 from stallbook.sources.feed import unique_changes
-from stallbook.sources.tables import read_tables
+from stallbook.sources.tables import LINE_KEY, read_tables
 
 
 def with_status_text(refused: DataFrame, changes: DataFrame) -> DataFrame:
-    """Adds ``message``, which names the old and new status of each step the workflow does not allow."""
+    """Adds ``new_status`` and ``message``, which names both statuses of each step the workflow does not allow."""
     proposed = unique_changes(changes).select("seq", "new_status")
     old, new = (F.coalesce(c, F.lit("(null)")) for c in ("status", "new_status"))
     text = F.format_string("Cannot update status from %s to %s", old, new)
     return refused.join(proposed, "seq", "left").withColumn(
         "message", F.when(F.col("reason") == "invalid_transition", text)
-    ).drop("new_status")
+    )
 
 
 def write_change_result(
@@ -75,6 +75,32 @@ def advance_line_status(spark: SparkSession, base: str) -> DataFrame:
     return write_change_result(spark, "advance_line_status", CH.advance_line_status(ol, tc), "order_lines", tc)[1]
 
 
+def order_line_status_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every status each order line has held, and for how long."""
+    tables = _tables(spark, base, "order_lines", "price_history", "listings", "shop_orders", "table_changes")
+    return stored(CH.line_status_history(*tables), "order_line_status_history")
+
+
+def refused_status_changes(spark: SparkSession, base: str) -> DataFrame:
+    """What to tell the sender of each status change that a workflow does not allow."""
+    lines, complaints, users, employees, orders, changes = _tables(
+        spark, base, "order_lines", "complaints", "users", "employees", "shop_orders", "table_changes"
+    )
+    results = {
+        "order_lines": CH.advance_line_status(lines, changes),
+        "complaints": CH.advance_complaint(complaints, users, employees, orders, changes),
+    }
+    refused = [
+        r.outcomes.where("reason = 'invalid_transition'").select("seq", F.lit(table).alias("target_table"), "reason", "status")
+        for table, r in results.items()
+    ]
+    told = with_status_text(refused[0].unionByName(refused[1]), changes)
+    told = stored(told.select("seq", "target_table", F.col("status").alias("old_status"), "new_status", "message"), "refused_status_changes")
+    for result in results.values():
+        result.release()
+    return told
+
+
 def update_rating(spark: SparkSession, base: str) -> DataFrame:
     r, ol, so, tc = _tables(spark, base, "ratings", "order_lines", "shop_orders", "table_changes")
     return write_change_result(spark, "update_rating", CH.update_rating(r, ol, so, tc), "ratings")[1]
@@ -122,10 +148,10 @@ def apply_change_feed(spark: SparkSession, base: str) -> DataFrame:
     """Apply the whole feed: each change goes to its table's rule, tables are
     rewritten as new snapshots and every refusal lands in one reject log.
 
-    Order-line changes run first (their fold covers inserts, deletes and the
-    status workflow together); ratings are then checked against the new
-    lines, and touched orders get their totals recomputed.  Changes without a
-    rule are refused as 'no_rule'.  Returns one row per distinct seq with its
+    Each change sees what earlier accepted ones left, also in other tables: a
+    line may use a price version that the feed added before it, and a rating
+    needs its line at that moment.  Touched orders get their totals
+    recomputed.  Changes without a rule are refused as 'no_rule'.  Returns one row per distinct seq with its
     target, op, acceptance and reason.
     """
     from stallbook.operators.guards import guard_immutable
@@ -143,22 +169,21 @@ def apply_change_feed(spark: SparkSession, base: str) -> DataFrame:
     refused_early = spark.read.parquet(f"{run}/refused_early")
     good = tc.join(refused_early.select("seq"), "seq", "left_anti")
 
-    lines = CH.line_changes(t["order_lines"], t["price_history"], t["shop_orders"], good)
+    prices = CH.price_version_changes(t["price_history"], t["listings"], good)
+    price_run, price_out = write_change_result(spark, "apply_change_feed/prices", prices, "price_history")
+    new_prices = spark.read.parquet(f"{price_run}/price_history")
+
+    versions = CH.added_versions(price_out, good)
+    lines = CH.line_changes(t["order_lines"], t["price_history"], t["shop_orders"], good, versions=versions)
     line_run, line_out = write_change_result(spark, "apply_change_feed/lines", lines, "order_lines")
     new_lines = spark.read.parquet(f"{line_run}/order_lines")
-    touched_orders = (
-        line_out.filter("accepted")
-        .join(good.select("seq", "order_id"), "seq")
-        .select("order_id")
-        .distinct()
-        .join(t["shop_orders"].select("order_id"), "order_id", "left_semi")
-    )
-    totals = totals_of_orders(touched_orders, new_lines, t["price_history"], t["listings"])
+    applied = good.join(line_out.where("accepted"), "seq", "left_semi")
+    touched_orders = applied.select("order_id").distinct().join(t["shop_orders"].select("order_id"), "order_id", "left_semi")
+    totals = totals_of_orders(touched_orders, new_lines, new_prices, t["listings"])
     P.with_totals(t["shop_orders"], totals).write.mode("overwrite").parquet(f"{run}/shop_orders")
 
-    prices = CH.price_version_changes(t["price_history"], t["listings"], good)
-    _, price_out = write_change_result(spark, "apply_change_feed/prices", prices, "price_history")
-    ratings = CH.rating_changes(t["ratings"], new_lines, t["shop_orders"], good)
+    turns = applied.where("op <> 'update'").select(*LINE_KEY, "seq", (F.col("op") == "insert").alias("there"))
+    ratings = CH.rating_changes(t["ratings"], t["order_lines"], t["shop_orders"], good, line_turns=turns)
     _, rating_out = write_change_result(spark, "apply_change_feed/ratings", ratings, "ratings")
     complaints = CH.complaint_changes(t["complaints"], t["users"], t["employees"], t["shop_orders"], good)
     _, complaint_out = write_change_result(spark, "apply_change_feed/complaints", complaints, "complaints")

@@ -88,3 +88,59 @@ def test_line_changes_equal_a_walk(spark):
         got = [(r.order_id, r.qty, r.status, r.status_change_date, r.delivery_date) for r in result.table.collect()]
         assert sorted(got, key=str) == after
         result.release()
+
+
+def test_history_follows_prices_and_lines_together(spark):
+    """Lines of versions that the feed adds, against a plain walk over both tables."""
+    rng = random.Random(5)
+    day = lambda n: START + dt.timedelta(days=n)
+    starts = [day(100 * k) for k in range(4)]
+    versions, changes = {("s", starts[0]): None}, []
+    rows = [("s", 1, starts[0], 1, 1, "shipped", START, None)] * 2 + [("s", 1, starts[0], 2, q, "shipped", START, None) for q in (1, 2)]
+    for seq in range(1, 500):
+        base = dict(seq=seq, change_date=day(seq), shop_name="s", product_id=1, price_start=rng.choice(starts), set_columns=[])
+        if rng.random() < 0.05:
+            op = rng.choice(["insert", "update"])
+            end = base["price_start"] + dt.timedelta(days=99)
+            base |= dict(target_table="price_history", op=op, set_columns=["price_end"] if op == "update" else [], new_price_end=end if op == "update" else None)
+        else:
+            op = rng.choices(["update", "insert", "delete"], [6, 2, 1])[0]
+            base |= dict(target_table="order_lines", op=op, order_id=rng.randint(1, 4), set_columns=["status"] if op == "update" else [], new_status=rng.choice([*NEXT, "returned"]))
+        changes.append(base)
+
+    held = [[*r[:4], r[5], None, r[6], None, r[7]] for r in dict.fromkeys(rows)]
+    for c in changes:
+        start = c["price_start"]
+        if c["target_table"] == "price_history":
+            inside = any(e is not None and s <= start <= e for (_, s), e in versions.items())
+            if c["op"] == "insert" and None not in versions.values() and not inside:
+                versions["s", start] = None
+            elif c["op"] == "update" and ("s", start) in versions:
+                versions["s", start] = c["new_price_end"]
+            continue
+        key = ["s", 1, start, c["order_id"]]
+        now = [h for h in held if h[:4] == key and h[7] is None]
+        if c["op"] == "insert" and not now and ("s", start) in versions:
+            held.append([*key, "being processed", c["seq"], c["change_date"], None, None])
+        elif c["op"] == "delete":
+            for h in now:
+                h[7] = c["change_date"]
+        elif c["op"] == "update" and len(now) == 1 and NEXT.get(now[0][4]) == c["new_status"]:
+            delivery = {"shipped": None, "delivered": c["change_date"], "returned": now[0][8]}[c["new_status"]]
+            if c["new_status"] != "returned" or (delivery and (c["change_date"] - delivery).days <= 30):
+                now[0][7] = c["change_date"]
+                held.append([*key, c["new_status"], c["seq"], c["change_date"], None, delivery])
+
+    fields = SCHEMAS["table_changes"].fieldNames()
+    feed = spark.createDataFrame([tuple(c.get(f) for f in fields) for c in changes + changes[:30]], SCHEMAS["table_changes"])
+    found = CH.line_status_history(
+        spark.createDataFrame(rows, SCHEMAS["order_lines"]),
+        spark.createDataFrame([("s", 1, starts[0], None, None)], SCHEMAS["price_history"]),
+        spark.createDataFrame([("s", 1, 1, None)], SCHEMAS["listings"]),
+        spark.createDataFrame([(o, START, "a", None, None, 5) for o in (1, 2, 3)], SCHEMAS["shop_orders"]),
+        feed,
+    )
+    # Order 4 does not exist.
+    want = [tuple(h[:8]) for h in held if h[3] != 4]
+    assert len({h[2] for h in want}) > 1
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
