@@ -9,7 +9,7 @@ listing (a catalog-sized group).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions import days_between, mean_2dp
@@ -104,6 +104,19 @@ def price_change_frequency(price_history: DataFrame) -> DataFrame:
     )
 
 
+def price_history_as_scd(price_history: DataFrame) -> DataFrame:
+    """Price versions as a clean type-2 history: of each listing, one version a day at most, and only the last open.
+
+    A version ends the day before the next one starts, or earlier if it is
+    stored so.  Versions that cover no day, because they end before they
+    start, are left out and cut no other.
+    """
+    valid = price_history.where("price_start is not null and (price_end is null or price_end >= price_start)").dropDuplicates(VERSION_KEY)
+    following = F.lead("price_start").over(Window.partitionBy(*LISTING_KEY).orderBy("price_start"))
+    # The earlier of two days; a missing one sets no end.
+    return valid.select(*VERSION_KEY, "price", F.least("price_end", F.date_sub(following, 1)).alias("price_end"))
+
+
 def line_costs(order_lines: DataFrame, price_history: DataFrame, listings: DataFrame) -> DataFrame:
     """Per order: product cost (price x qty) and shipping (listing rate once per
     line) of the given lines, which the caller has already deduplicated."""
@@ -239,3 +252,9 @@ SELECT o.order_id, o.total_product_cost AS stored_product_cost, t.total_product_
 FROM o JOIN t ON o.order_id = t.order_id
 WHERE o.total_product_cost <> t.total_product_cost OR o.total_shipping_cost <> t.total_shipping_cost
 """
+
+PRICE_HISTORY_AS_SCD_SQL = """
+SELECT shop_name, product_id, price_start, price,
+       least(price_end, CAST(lead(price_start) OVER (PARTITION BY shop_name, product_id ORDER BY price_start) - INTERVAL 1 DAY AS DATE)) AS price_end
+FROM price_history WHERE price_end IS NULL OR price_end >= price_start
+"""

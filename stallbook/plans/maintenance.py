@@ -21,6 +21,7 @@ from stallbook.operators import load as L
 from stallbook.operators import reports as R
 from stallbook.operators.changes import totals_of_orders
 from stallbook.operators.pricing import with_totals
+from stallbook.operators.subjects import SubjectResult, claim_subjects, withdraw_subjects
 from stallbook.session import new_run_dir, work_dir
 from stallbook.sources.tables import SCHEMAS, SOURCE_TABLES, read_table, read_tables
 
@@ -219,3 +220,26 @@ def appendix_report_batch(spark: SparkSession, base: str, start: str = "2018-08-
         rows.append((name, _write(df, f"{run}/{name}").count()))
     return spark.createDataFrame(rows, "report string, rows_written long")
 
+
+
+def _written_subjects(spark: SparkSession, job: str, result: SubjectResult) -> DataFrame:
+    """Writes the tables after the job, its outcomes and what it refused; returns the outcomes."""
+    run = new_run_dir(spark, job)
+    result.outcomes.write.parquet(f"{run}/outcomes")
+    outcomes = spark.read.schema(result.outcomes.schema).parquet(f"{run}/outcomes")
+    outcomes.where("not accepted").write.parquet(f"{run}/rejected")
+    for kind, table in result.subjects.items():
+        table.write.parquet(f"{run}/{kind}_complaints")
+    if result.complaints is not None:
+        result.complaints.write.parquet(f"{run}/complaints")
+    return outcomes
+
+
+def enforce_exclusive_subtype(spark: SparkSession, subjects: dict[str, DataFrame], proposals: DataFrame) -> DataFrame:
+    """Gives complaints their subject, and refuses a second one."""
+    return _written_subjects(spark, "enforce_exclusive_subtype", claim_subjects(subjects, proposals))
+
+
+def delete_subtype_with_parent(spark: SparkSession, complaints: DataFrame, subjects: dict[str, DataFrame], requested: DataFrame) -> DataFrame:
+    """Deletes subjects and the complaints they belong to."""
+    return _written_subjects(spark, "delete_subtype_with_parent", withdraw_subjects(complaints, subjects, requested))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators import analytics as A
+from stallbook.operators import baskets, subjects
 from stallbook.operators import reports as R
 from stallbook.sources.tables import read_table
 
@@ -115,3 +116,12 @@ def buyer_cohorts(spark: SparkSession, base: str) -> DataFrame:
 
 def comment_activity_by_product(spark: SparkSession, base: str) -> DataFrame:
     return A.comment_activity_by_product(_t(spark, base, "comments"), _t(spark, base, "replies"))
+
+
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    return baskets.products_bought_together(_t(spark, base, "order_lines"))
+
+
+def complaint_subject_activity(spark: SparkSession, base: str) -> DataFrame:
+    names = ["complaints", "archived_complaints", "listings", "comments", "order_lines"]
+    return subjects.complaint_subject_activity(*[_t(spark, base, name) for name in names])

@@ -117,6 +117,10 @@ def current_price_spread(spark: SparkSession, base: str) -> DataFrame:
     return P.current_price_spread(read_table(spark, base, "price_history"))
 
 
+def price_history_as_scd(spark: SparkSession, base: str) -> DataFrame:
+    return P.price_history_as_scd(read_table(spark, base, "price_history"))
+
+
 def price_change_frequency(spark: SparkSession, base: str) -> DataFrame:
     return P.price_change_frequency(read_table(spark, base, "price_history"))
 

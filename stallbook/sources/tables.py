@@ -138,6 +138,10 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+SCHEMAS["archived_complaints"] = T.StructType(
+    [f for f in SCHEMAS["complaints"].fields if f.name in ("complaint_id", "date_filed") or f.name.startswith("subject_")]
+)
+
 # The eleven source tables, parents before children.
 SOURCE_TABLES = [
     "products",
@@ -240,4 +244,4 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, base: str, names=None) -> dict[str, DataFrame]:
-    return {n: read_table(spark, base, n) for n in (names or SCHEMAS)}
+    return {n: read_table(spark, base, n) for n in (names or [*SOURCE_TABLES, "table_changes"])}
