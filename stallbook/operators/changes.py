@@ -127,19 +127,16 @@ def close_price_version(price_history, listings, changes) -> ChangeResult:
 # ------------------------------------------------------------------ complaints
 
 
-def complaint_changes(
-    complaints: DataFrame,
-    users: DataFrame,
-    employees: DataFrame,
-    shop_orders: DataFrame,
-    changes: DataFrame,
-    ops=("insert", "update"),
-) -> ChangeResult:
-    """Complaint intake (forced pending, filed today) and the workflow
-    pending -> being handled (needs a known employee) -> addressed."""
+def with_complaint_facts(
+    used_ids: DataFrame, users: DataFrame, employees: DataFrame, shop_orders: DataFrame, changes: DataFrame, ops=("insert", "update")
+) -> DataFrame:
+    """Changes of complaints with an id each, and what their rule must know about other tables.
+
+    New ids lie above every ``complaint_id`` in ``used_ids``.
+    """
     ch = changes_for(changes, "complaints", *ops)
     if "insert" in ops:
-        ids = assign_complaint_ids(complaints, changes).select("seq", F.col("complaint_id").alias("_id"))
+        ids = assign_complaint_ids(used_ids, changes).select("seq", F.col("complaint_id").alias("_id"))
         ch = ch.join(ids, "seq", "left").withColumn(
             "complaint_id", F.when(F.col("op") == "insert", F.col("_id")).otherwise(F.col("complaint_id"))
         ).drop("_id")
@@ -161,7 +158,20 @@ def complaint_changes(
         "new_employee_id",
         "employee_exists",
     )
-    ch = _flag(ch, shop_orders.select("order_id", "user_id"), ["order_id", "user_id"], "is_purchaser")
+    return _flag(ch, shop_orders.select("order_id", "user_id"), ["order_id", "user_id"], "is_purchaser")
+
+
+def complaint_changes(
+    complaints: DataFrame,
+    users: DataFrame,
+    employees: DataFrame,
+    shop_orders: DataFrame,
+    changes: DataFrame,
+    ops=("insert", "update"),
+) -> ChangeResult:
+    """Complaint intake (forced pending, filed today) and the workflow
+    pending -> being handled (needs a known employee) -> addressed."""
+    ch = with_complaint_facts(complaints, users, employees, shop_orders, changes, ops)
     state = RP.touched(complaints, ch, ["complaint_id"])
     res = RP.replay_rows(
         state, ch, ["complaint_id"], RP.complaint_step, COMPLAINT_OUTCOME, "complaints", single_row=True

@@ -173,6 +173,7 @@ def assign_ids(
 
 
 def assign_complaint_ids(complaints: DataFrame, changes: DataFrame) -> DataFrame:
+    """Ids of new complaints, above every ``complaint_id`` in ``complaints``."""
     inserts = changes_for(changes, "complaints", "insert")
     mark = complaints.agg(F.max("complaint_id")).scalar()
     return assign_ids(inserts, mark)

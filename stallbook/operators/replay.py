@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.line_flow import RETURN_DAYS
 from stallbook.sources.tables import SCHEMAS
 
 ZERO_PRICE = Decimal("0.0000")
@@ -88,6 +89,34 @@ def price_version_step(versions: list[dict], ch: dict):
     return _outcome(ch, reason="operation_forbidden"), versions
 
 
+# ---------------------------------------------------------------- order lines
+
+NEXT_STATUS = {"being processed": "shipped", "shipped": "delivered", "delivered": "returned"}
+
+
+def line_status_step(row: dict | None, ch: dict):
+    """One step of the order-line workflow, as ``line_flow`` decides it for a whole batch.
+
+    ``row`` holds the line's values and ``n_rows``, the number of different
+    rows stored under its key.
+    """
+    if row is None or row["n_rows"] > 1:
+        return _outcome(ch, reason="duplicate_key" if row else "not_found"), row
+
+    def after(r):
+        return {c: r[c] for c in ("status", "status_change_date", "delivery_date")}
+
+    if any(c != "status" for c in ch.get("set_columns") or []):
+        return _outcome(ch, reason="frozen_column", **after(row)), row
+    new, day, delivery = ch.get("new_status"), ch["change_date"], row["delivery_date"]
+    if new is None or NEXT_STATUS.get(row["status"]) != new:
+        return _outcome(ch, reason="invalid_transition", **after(row)), row
+    if new == "returned" and (delivery is None or (day - delivery).days > RETURN_DAYS):
+        return _outcome(ch, reason="return_window_expired", **after(row)), row
+    row = dict(row, status=new, status_change_date=day, delivery_date={"shipped": None, "delivered": day}.get(new, delivery))
+    return _outcome(ch, accepted=True, **after(row)), row
+
+
 # ----------------------------------------------------------------- complaints
 
 

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.operators import changes as CH
+from stallbook.operators import replay as RP
 from stallbook.operators.changes import totals_of_orders
 from stallbook.session import new_run_dir
 from stallbook.sources.tables import LINE_KEY, LISTING_KEY, RATING_KEY, read_tables
 from stallbook.streaming import feed_stream as FS
+from stallbook.streaming import keyed_state as KS
 
 
 def _only(target: str, *ops: str):
@@ -40,19 +42,22 @@ def stream_feed_lag(spark: SparkSession, base: str, feed_dir: str, out_dir: str
     return FS.run_counter(spark, feed_dir, out, FS.feed_lag)
 
 
-def stream_line_status(spark: SparkSession, base: str, feed_dir: str, out_dir: str | None = None) -> DataFrame:
-    t = read_tables(spark, base, ["order_lines"])
-    replay = FS.SnapshotReplay(
-        spark,
-        out_dir or new_run_dir(spark, "stream_line_status"),
-        t["order_lines"],
-        LINE_KEY,
-        CH.advance_line_status,
-        _only("order_lines", "update"),
-        ["seq", "accepted", "reason", "status", "status_change_date", "delivery_date"],
-        "order_lines",
-    )
-    return replay.run(feed_dir)
+def stream_line_status(
+    spark: SparkSession, base: str, feed_dir: str, out_dir: str | None = None, one_batch: bool = False
+) -> DataFrame:
+    """The order-line workflow, with each line's row kept as state.
+
+    With ``one_batch`` the run stops after one micro-batch; a later run with
+    the same ``out_dir`` goes on from there.
+    """
+    lines = read_tables(spark, base, ["order_lines"])["order_lines"].distinct()
+    values = ["status", "status_change_date", "delivery_date"]
+    lines = lines.groupBy(*LINE_KEY).agg(F.count("*").alias("n_rows"), F.first(F.struct(*values)).alias("row")).select(*LINE_KEY, "n_rows", "row.*")
+    changes = _only("order_lines", "update")(FS.read_feed_stream(spark, feed_dir))
+    changes = changes.select("seq", "op", "change_date", "set_columns", "new_status", *LINE_KEY)
+    outcome = "seq long, accepted boolean, reason string, status string, status_change_date date, delivery_date date"
+    out = out_dir or new_run_dir(spark, "stream_line_status")
+    return KS.decide(changes, lines, LINE_KEY, RP.line_status_step, outcome, out, one_batch)
 
 
 def stream_price_versions(spark: SparkSession, base: str, feed_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,19 +93,32 @@ def stream_ratings(spark: SparkSession, base: str, feed_dir: str, out_dir: str |
 
 
 def stream_complaints(spark: SparkSession, base: str, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Complaint intake and workflow, in two streams.
+
+    The first gives new complaints their ids, which must rise over the whole
+    feed, and adds what the rule must know of other tables.  The second keeps
+    each complaint as state and decides its changes.
+    """
     t = read_tables(spark, base, ["complaints", "users", "employees", "shop_orders"])
-    users, employees, orders = t["users"], t["employees"], t["shop_orders"]
-    replay = FS.SnapshotReplay(
-        spark,
-        out_dir or new_run_dir(spark, "stream_complaints"),
-        t["complaints"],
-        ["complaint_id"],
-        lambda table, ch: CH.complaint_changes(table, users, employees, orders, ch),
-        _only("complaints", "insert", "update"),
-        ["seq", "op", "accepted", "reason", "complaint_id", "status"],
-        "complaints",
-    )
-    return replay.run(feed_dir)
+    out = out_dir or new_run_dir(spark, "stream_complaints")
+    complaints = t["complaints"]
+
+    def identify(batch: DataFrame, batch_id: int) -> None:
+        # Ids count as used once given, also if the complaint was refused.
+        used = complaints.select("complaint_id")
+        if batch_id > 0:
+            earlier = spark.read.parquet(f"{out}/changes").where(F.col("batch") < batch_id)
+            used = used.unionByName(earlier.where("op = 'insert'").select("complaint_id"))
+        found = CH.with_complaint_facts(used, t["users"], t["employees"], t["shop_orders"], batch)
+        found.write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
+
+    changes = _only("complaints", "insert", "update")(FS.read_feed_stream(spark, feed_dir))
+    writer = FS.unique_feed(changes).writeStream.foreachBatch(identify).option("checkpointLocation", f"{out}/_identified")
+    FS.run_to_end(writer.trigger(availableNow=True).start())
+
+    identified = spark.readStream.schema(spark.read.parquet(f"{out}/changes").drop("batch").schema).parquet(f"{out}/changes")
+    outcome = "seq long, op string, accepted boolean, reason string, complaint_id long, status string"
+    return KS.decide(identified.drop("batch"), complaints, ["complaint_id"], RP.complaint_step, outcome, f"{out}/decided")
 
 
 def stream_order_totals(spark: SparkSession, base: str, feed_dir: str, out_dir: str | None = None) -> DataFrame:
