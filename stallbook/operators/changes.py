@@ -39,12 +39,6 @@ class ChangeResult:
 
 
 LINE_STATUS_OUTCOME = ["seq", "accepted", "reason", "status", "status_change_date", "delivery_date"]
-SIMPLE_OUTCOME = "seq long, accepted boolean, reason string"
-COMPLAINT_OUTCOME = (
-    "seq long, accepted boolean, reason string, complaint_id long, status string, employee_id long,"
-    " date_assigned date, date_addressed date, date_filed date"
-)
-
 _CHANGE_FIELDS = ["seq", "op", "change_date", "set_columns"]
 
 
@@ -73,14 +67,15 @@ def _flag_at(df: DataFrame, other: DataFrame, turns: DataFrame, on: list[str], n
     return df.join(turns, on, "left").withColumn(name, F.coalesce(last["there"], F.col(name))).drop("_turns")
 
 
-def _result(res: DataFrame, outcome_ddl: str, table: str, base: DataFrame, changes: DataFrame, key) -> ChangeResult:
+def _result(folded: DataFrame, rows: Column, outcome: list, base: DataFrame, changes: DataFrame, key) -> ChangeResult:
     # Outcomes and the new rows come from one fold; keep it so that writing
     # both does not run the fold twice.  A lost block is recomputed from
     # lineage, so this survives executor loss.
-    res = res.persist(StorageLevel.MEMORY_AND_DISK)
-    outcomes, rows = RP.split_replay(res, outcome_ddl, table)
+    folded = folded.persist(StorageLevel.MEMORY_AND_DISK)
+    outcomes = folded.select(F.explode("outcomes").alias("o")).select("o.seq", F.col("o.reason").isNull().alias("accepted"), "o.reason", *outcome)
+    rows = folded.select(F.explode(rows).alias("row")).where("row is not null").select("row.*")
     new_table = RP.untouched(base, changes, key).unionByName(rows)
-    return ChangeResult(outcomes, new_table, cached=res)
+    return ChangeResult(outcomes, new_table, cached=folded)
 
 
 # ----------------------------------------------------------------- line status
@@ -111,9 +106,7 @@ def price_version_changes(
         *_CHANGE_FIELDS, *VERSION_KEY, "new_price", "new_price_end"
     )
     ch = _flag(ch, listings.select(*LISTING_KEY), LISTING_KEY, "listing_exists")
-    state = RP.touched(price_history, ch, LISTING_KEY)
-    res = RP.replay_rows(state, ch, LISTING_KEY, RP.price_version_step, SIMPLE_OUTCOME, "price_history")
-    return _result(res, SIMPLE_OUTCOME, "price_history", price_history, ch, LISTING_KEY)
+    return _result(RP.price_versions(price_history, ch, LISTING_KEY), F.col("state"), [], price_history, ch, LISTING_KEY)
 
 
 def insert_price_version(price_history, listings, changes) -> ChangeResult:
@@ -172,11 +165,8 @@ def complaint_changes(
     """Complaint intake (forced pending, filed today) and the workflow
     pending -> being handled (needs a known employee) -> addressed."""
     ch = with_complaint_facts(complaints, users, employees, shop_orders, changes, ops)
-    state = RP.touched(complaints, ch, ["complaint_id"])
-    res = RP.replay_rows(
-        state, ch, ["complaint_id"], RP.complaint_step, COMPLAINT_OUTCOME, "complaints", single_row=True
-    )
-    return _result(res, COMPLAINT_OUTCOME, "complaints", complaints, ch, ["complaint_id"])
+    shown = ["o.complaint_id", *[f"o.row.{c}" for c in ("status", "employee_id", "date_assigned", "date_addressed", "date_filed")]]
+    return _result(RP.complaints(complaints, ch), F.array("state"), shown, complaints, ch, ["complaint_id"])
 
 
 def file_complaint(complaints, users, employees, shop_orders, changes) -> ChangeResult:

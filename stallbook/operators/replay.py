@@ -1,255 +1,159 @@
 """Ordered replay of changes per key.
 
 Whether a change is accepted can depend on which earlier changes of the same
-key were accepted (a version must be closed before the next one opens), so these rules are a fold over
-each key's changes in ``seq`` order.  The fold is written once, as a pure
-step function ``(state, change) -> (outcome, state)``, and run by
-``cogroup(...).applyInArrow``: Spark shuffles the touched stored rows and
-the changes by key and calls the fold once per key with exact Arrow types.
-The streaming jobs run the same batch rules once per micro-batch against
-the snapshot the previous batch wrote (see ``stallbook.streaming``).
+key were accepted (a version must be closed before the next one opens), so
+these rules are a fold over each key's changes in ``seq`` order.  The changes
+of a listing or complaint are gathered in one row, next to what is stored of
+it, and folded there by a column expression.
 
 Only keys that some change touches are shuffled; untouched rows never leave
 their scan.  Facts a rule needs that the replay cannot change (does the
 order exist, is the employee known) are attached to each change by joins
-before the fold, so the Python side stays a small per-key helper.
+before the fold.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.line_flow import RETURN_DAYS
-from stallbook.sources.tables import SCHEMAS
+from stallbook.sources.tables import SCHEMAS, VERSION_KEY
 
-ZERO_PRICE = Decimal("0.0000")
 
+def _lists(change: Column, field: str) -> Column:
+    return F.coalesce(F.array_contains(change["set_columns"], field), F.lit(False))
 
-def _listed(ch, field):
-    return field in (ch.get("set_columns") or [])
 
+def _lists_any(change: Column, fields: list[str]) -> Column:
+    return F.coalesce(F.arrays_overlap(change["set_columns"], F.array(*map(F.lit, fields))), F.lit(False))
 
-def _outcome(ch, accepted=False, reason=None, **after):
-    return {"seq": ch["seq"], "accepted": accepted, "reason": reason, **after}
 
+def _folded(table: DataFrame, changes: DataFrame, key: list[str], step: Callable, single_row: bool) -> DataFrame:
+    """``key``, ``state`` after all changes, and the ``outcomes`` of each.
 
-# ------------------------------------------------------------- price versions
+    ``step`` maps a key's state and a change to its outcome and the new state.
+    The state is the key's row, or with several rows per key all of them.
+    """
+    row = F.struct(*table.columns)
+    stored = touched(table, changes, key).groupBy(*key).agg((F.first(row) if single_row else F.collect_list(row)).alias("state"))
+    rest = [c for c in changes.columns if c != "seq"]
+    queued = changes.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("seq", *rest))).alias("queue"))
+    kind = stored.schema["state"].dataType.simpleString()
+    state = F.col("state") if single_row else F.coalesce("state", F.array().cast(kind))
+    none = F.lit(None).cast(kind)
+    outcome = step(none, F.get("queue", F.lit(0)))[0]
+    outcomes = f"array<{queued.select(outcome.alias('o')).schema['o'].dataType.simpleString()}>"
 
+    def both(done: Column, change: Column) -> Column:
+        outcome, state = step(done["state"], change)
+        return F.struct(state.cast(kind).alias("state"), F.concat(done["outcomes"], F.array(outcome)).cast(outcomes).alias("outcomes"))
+
+    start = F.struct(state.alias("state"), F.array().cast(outcomes).alias("outcomes"))
+    return queued.join(stored, key, "left").select(*key, F.aggregate("queue", start, both).alias("done")).select(*key, "done.*")
 
-def _inside(day, v):
-    """Whether a day lies in a closed version; an unknown day or edge lies in none."""
-    return None not in (day, v["price_start"], v["price_end"]) and v["price_start"] <= day <= v["price_end"]
-
-
-def price_version_step(versions: list[dict], ch: dict):
-    """One insert or close of a price version of a listing.  ``versions``
-    are the listing's current versions; ``ch['listing_exists']`` is known."""
-    op = ch["op"]
-    if op == "insert":
-        start = ch["price_start"]
-        end = ch.get("new_price_end") if _listed(ch, "price_end") else None
-        if not ch.get("listing_exists"):
-            return _outcome(ch, reason="missing_parent"), versions
-        if any(v["price_end"] is None for v in versions):
-            return _outcome(ch, reason="open_version"), versions
-        if any(_inside(start, v) or (end is not None and _inside(end, v)) for v in versions):
-            return _outcome(ch, reason="interval_clash"), versions
-        price = ch.get("new_price") if _listed(ch, "price") else ZERO_PRICE
-        new = {
-            "shop_name": ch["shop_name"],
-            "product_id": ch["product_id"],
-            "price_start": start,
-            "price": price,
-            "price_end": end,
-        }
-        return _outcome(ch, accepted=True), versions + [new]
-    if op == "update":
-        start = ch["price_start"]
-        own = [v for v in versions if v["price_start"] == start]
-        if not own:
-            return _outcome(ch, reason="not_found"), versions
-        end = ch.get("new_price_end")
-        if not _listed(ch, "price_end") or end is None:
-            return _outcome(ch, reason="null_end"), versions
-        sc = ch.get("set_columns") or []
-        if any(c in sc for c in ("shop_name", "product_id", "price_start")) or (
-            "price" in sc and ch.get("new_price") != own[0]["price"]
-        ):
-            return _outcome(ch, reason="frozen_column"), versions
-        if any(_inside(end, v) for v in versions if v["price_start"] != start):
-            return _outcome(ch, reason="interval_clash"), versions
-        if start is not None and end < start:
-            return _outcome(ch, reason="bad_interval"), versions
-        new = [dict(v, price_end=end) if v["price_start"] == start else v for v in versions]
-        return _outcome(ch, accepted=True), new
-    return _outcome(ch, reason="operation_forbidden"), versions
-
-
-# ---------------------------------------------------------------- order lines
-
-NEXT_STATUS = {"being processed": "shipped", "shipped": "delivered", "delivered": "returned"}
-
-
-def line_status_step(row: dict | None, ch: dict):
-    """One step of the order-line workflow, as ``line_flow`` decides it for a whole batch.
-
-    ``row`` holds the line's values and ``n_rows``, the number of different
-    rows stored under its key.
-    """
-    if row is None or row["n_rows"] > 1:
-        return _outcome(ch, reason="duplicate_key" if row else "not_found"), row
 
-    def after(r):
-        return {c: r[c] for c in ("status", "status_change_date", "delivery_date")}
+# ------------------------------------------------------------- price versions
+
 
-    if any(c != "status" for c in ch.get("set_columns") or []):
-        return _outcome(ch, reason="frozen_column", **after(row)), row
-    new, day, delivery = ch.get("new_status"), ch["change_date"], row["delivery_date"]
-    if new is None or NEXT_STATUS.get(row["status"]) != new:
-        return _outcome(ch, reason="invalid_transition", **after(row)), row
-    if new == "returned" and (delivery is None or (day - delivery).days > RETURN_DAYS):
-        return _outcome(ch, reason="return_window_expired", **after(row)), row
-    row = dict(row, status=new, status_change_date=day, delivery_date={"shipped": None, "delivered": day}.get(new, delivery))
-    return _outcome(ch, accepted=True, **after(row)), row
+def _inside(day: Column, version: Column) -> Column:
+    """Whether a day lies in a closed version; an unknown day or edge lies in none."""
+    return F.coalesce(day.between(version["price_start"], version["price_end"]), F.lit(False))
+
+
+def _price_step(versions: Column, change: Column) -> tuple[Column, Column]:
+    """One insert or close of a price version of a listing, among its current ``versions``."""
+    op, start, listed_end = change["op"], change["price_start"], _lists(change, "price_end")
+    end = change["new_price_end"]
+    new_end = F.when(listed_end, end)
+    insert = (
+        F.when(~change["listing_exists"], "missing_parent")
+        .when(F.exists(versions, lambda v: v["price_end"].isNull()), "open_version")
+        .when(F.exists(versions, lambda v: _inside(start, v) | _inside(new_end, v)), "interval_clash")
+    )
+    own = F.filter(versions, lambda v: v["price_start"].eqNullSafe(start))
+    new_price = _lists(change, "price") & ~change["new_price"].eqNullSafe(F.get(own, F.lit(0))["price"])
+    close = (
+        F.when(F.size(own) == 0, "not_found")
+        .when(~listed_end | end.isNull(), "null_end")
+        .when(_lists_any(change, VERSION_KEY) | new_price, "frozen_column")
+        .when(F.exists(versions, lambda v: ~v["price_start"].eqNullSafe(start) & _inside(end, v)), "interval_clash")
+        .when(end < start, "bad_interval")
+    )
+    reason = F.when(op == "insert", insert).when(op == "update", close).otherwise("operation_forbidden")
+    price = F.when(_lists(change, "price"), change["new_price"]).otherwise(0)
+    columns = SCHEMAS["price_history"].fields
+    values = {"price": price, "price_end": new_end}
+    added = F.struct(*[values.get(f.name, change[f.name]).cast(f.dataType).alias(f.name) for f in columns])
+
+    def closed(version: Column) -> Column:
+        ended = F.struct(*[(end if f.name == "price_end" else version[f.name]).alias(f.name) for f in columns])
+        return F.when(version["price_start"].eqNullSafe(start), ended).otherwise(version)
+
+    after = F.when(reason.isNotNull(), versions).when(op == "insert", F.concat(versions, F.array(added))).otherwise(F.transform(versions, closed))
+    return F.struct(change["seq"].alias("seq"), reason.alias("reason")), after
+
+
+def price_versions(price_history: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """Inserts and closes of price versions, listing by listing; ``changes`` has ``listing_exists``."""
+    return _folded(price_history, changes, key, _price_step, single_row=False)
 
 
 # ----------------------------------------------------------------- complaints
 
 
-def complaint_step(row: dict | None, ch: dict):
+def _complaint_step(row: Column, change: Column) -> tuple[Column, Column]:
     """One complaint intake or workflow change; ``row`` is the current complaint."""
-    if ch["op"] == "insert":
-        cid = ch["complaint_id"]
-        refused = {"complaint_id": cid, "status": None, "date_filed": None}
-        if row is not None:
-            return _outcome(ch, reason="duplicate_key", **refused), row
-        if not ch.get("user_exists"):
-            return _outcome(ch, reason="missing_parent", **refused), row
-        kind = ch.get("new_subject_kind")
-        if kind == "order_line" and not ch.get("is_purchaser"):
-            return _outcome(ch, reason="not_purchaser", **refused), row
-        new = {
-            "complaint_id": cid,
-            "description": ch.get("new_description"),
-            "date_filed": ch["change_date"],
-            "date_addressed": None,
-            "date_assigned": None,
-            "status": "pending",
-            "user_id": ch.get("user_id"),
-            "employee_id": None,
-            "subject_kind": kind,
-            "subject_shop_name": ch.get("shop_name") if kind in ("shop", "order_line") else None,
-            "subject_comment_id": ch.get("new_comment_id") if kind == "comment" else None,
-            "subject_product_id": ch.get("product_id") if kind == "order_line" else None,
-            "subject_price_start": ch.get("price_start") if kind == "order_line" else None,
-            "subject_order_id": ch.get("order_id") if kind == "order_line" else None,
-        }
-        return _outcome(ch, accepted=True, complaint_id=cid, status="pending", date_filed=ch["change_date"]), new
-
-    none = {"status": None, "employee_id": None, "date_assigned": None, "date_addressed": None}
-    if row is None:
-        return _outcome(ch, reason="not_found", complaint_id=ch.get("complaint_id"), **none), row
-
-    def after(r):
-        return {"complaint_id": r["complaint_id"], **{k: r[k] for k in none}, "date_filed": r["date_filed"]}
-
-    sc = ch.get("set_columns") or []
-    if any(c in sc for c in ("complaint_id", "date_filed", "user_id")):
-        return _outcome(ch, reason="frozen_column", **after(row)), row
-    cur, new_status, day = row["status"], ch.get("new_status"), ch["change_date"]
-    if cur in ("pending", "being handled") and new_status == "being handled":
-        emp = ch.get("new_employee_id")
-        if not _listed(ch, "employee_id") or emp is None:
-            return _outcome(ch, reason="employee_required", **after(row)), row
-        if not ch.get("employee_exists"):
-            return _outcome(ch, reason="missing_parent", **after(row)), row
-        new = dict(row, status=new_status, employee_id=emp, date_assigned=day)
-    elif cur == "being handled" and new_status == "addressed":
-        new = dict(row, status=new_status, date_addressed=day)
-    else:
-        return _outcome(ch, reason="invalid_transition", **after(row)), row
-    return _outcome(ch, accepted=True, **after(new)), new
-
-
-# ------------------------------------------------------------ batch driver
-
-
-def _fold_many(step, state, changes):
-    outcomes = []
-    for ch in sorted(changes, key=lambda c: c["seq"]):
-        out, state = step(state, ch)
-        outcomes.append(out)
-    return outcomes, state
-
-
-def _table(rows: list[dict], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_pylist(rows, schema=schema)
-
-
-def _arrow_schema(df_schema) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    return to_arrow_schema(df_schema)
-
-
-def replay_rows(
-    state: DataFrame,
-    changes: DataFrame,
-    key: list[str],
-    step,
-    outcome_ddl: str,
-    row_table: str,
-    single_row: bool = False,
-) -> DataFrame:
-    """Fold each key's changes over its stored rows.
-
-    Returns one DataFrame holding both results, tagged by ``kind``:
-    'outcome' rows (the ``outcome_ddl`` columns) and 'row' rows (the final
-    state of every touched key, in the columns of ``row_table``).
-    """
-    from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
-
-    outcome_schema = _parse_datatype_string(outcome_ddl)
-    row_schema = SCHEMAS[row_table]
-    fields = [StructField("kind", StringType())]
-    seen = {"kind"}
-    for f in list(outcome_schema.fields) + list(row_schema.fields):
-        if f.name not in seen:
-            fields.append(StructField(f.name, f.dataType, True))
-            seen.add(f.name)
-    out_schema = StructType(fields)
-    arrow_out = _arrow_schema(out_schema)
-    row_cols = row_schema.fieldNames()
-    out_cols = outcome_schema.fieldNames()
-    names = out_schema.fieldNames()
-
-    def fold(stored: pa.Table, proposed: pa.Table) -> pa.Table:
-        rows = [{k: r[k] for k in row_cols} for r in stored.to_pylist()]
-        if single_row:
-            initial = rows[0] if rows else None
-        else:
-            initial = rows
-        outcomes, final = _fold_many(step, initial, proposed.to_pylist())
-        if single_row:
-            final = [] if final is None else [final]
-        out = [dict({n: None for n in names}, kind="outcome", **{k: o.get(k) for k in out_cols}) for o in outcomes]
-        out += [dict({n: None for n in names}, kind="row", **{k: r.get(k) for k in row_cols}) for r in final]
-        return _table(out, arrow_out)
-
-    return state.groupBy(*key).cogroup(changes.groupBy(*key)).applyInArrow(fold, out_schema)
-
-
-def split_replay(result: DataFrame, outcome_ddl: str, row_table: str) -> tuple[DataFrame, DataFrame]:
-    from pyspark.sql.types import _parse_datatype_string
-
-    out_cols = _parse_datatype_string(outcome_ddl).fieldNames()
-    outcomes = result.filter(F.col("kind") == "outcome").select(*out_cols)
-    rows = result.filter(F.col("kind") == "row").select(*SCHEMAS[row_table].fieldNames())
-    return outcomes, rows
+    op, kind, now, new = change["op"], change["new_subject_kind"], row["status"], change["new_status"]
+    about_line = F.coalesce(kind == "order_line", F.lit(False))
+    intake = (
+        F.when(row.isNotNull(), "duplicate_key")
+        .when(~change["user_exists"], "missing_parent")
+        .when(about_line & ~change["is_purchaser"], "not_purchaser")
+    )
+    assigns = F.coalesce(now.isin("pending", "being handled") & (new == "being handled"), F.lit(False))
+    resolves = F.coalesce((now == "being handled") & (new == "addressed"), F.lit(False))
+    known = _lists(change, "employee_id") & change["new_employee_id"].isNotNull()
+    advance = (
+        F.when(row.isNull(), "not_found")
+        .when(_lists_any(change, ["complaint_id", "date_filed", "user_id"]), "frozen_column")
+        .when(assigns & ~known, "employee_required")
+        .when(assigns & ~change["employee_exists"], "missing_parent")
+        .when(~assigns & ~resolves, "invalid_transition")
+    )
+    reason = F.when(op == "insert", intake).otherwise(advance)
+    filed = {
+        "complaint_id": change["complaint_id"],
+        "description": change["new_description"],
+        "date_filed": change["change_date"],
+        "status": F.lit("pending"),
+        "user_id": change["user_id"],
+        "subject_kind": kind,
+        "subject_shop_name": F.when(about_line | (kind == "shop"), change["shop_name"]),
+        "subject_comment_id": F.when(kind == "comment", change["new_comment_id"]),
+        "subject_product_id": F.when(about_line, change["product_id"]),
+        "subject_price_start": F.when(about_line, change["price_start"]),
+        "subject_order_id": F.when(about_line, change["order_id"]),
+    }
+    moved = {
+        "status": new,
+        "employee_id": F.when(assigns, change["new_employee_id"]).otherwise(row["employee_id"]),
+        "date_assigned": F.when(assigns, change["change_date"]).otherwise(row["date_assigned"]),
+        "date_addressed": F.when(resolves, change["change_date"]).otherwise(row["date_addressed"]),
+    }
+    columns = SCHEMAS["complaints"].fields
+    filed = F.struct(*[filed.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in columns])
+    moved = F.struct(*[moved.get(f.name, row[f.name]).cast(f.dataType).alias(f.name) for f in columns])
+    after = F.when(reason.isNotNull(), row).when(op == "insert", filed).otherwise(moved)
+    # A refused intake tells nothing of the complaint that has its id.
+    shown = F.when((op != "insert") | reason.isNull(), after)
+    return F.struct(change["seq"].alias("seq"), reason.alias("reason"), change["complaint_id"].alias("complaint_id"), shown.alias("row")), after
+
+
+def complaints(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """Complaint intake and workflow, complaint by complaint; ``changes`` come from ``with_complaint_facts``."""
+    return _folded(table, changes, ["complaint_id"], _complaint_step, single_row=True)
 
 
 def touched(table: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
@@ -260,4 +164,3 @@ def touched(table: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
 
 def untouched(table: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     return table.join(changes.select(*key).distinct(), key, "left_anti")
-

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.operators import changes as CH
-from stallbook.operators import replay as RP
 from stallbook.operators.changes import totals_of_orders
 from stallbook.session import new_run_dir
 from stallbook.sources.tables import LINE_KEY, LISTING_KEY, RATING_KEY, read_tables
 from stallbook.streaming import feed_stream as FS
 from stallbook.streaming import keyed_state as KS
+from stallbook.streaming import steps
 
 
 def _only(target: str, *ops: str):
@@ -57,7 +57,7 @@ def stream_line_status(
     changes = changes.select("seq", "op", "change_date", "set_columns", "new_status", *LINE_KEY)
     outcome = "seq long, accepted boolean, reason string, status string, status_change_date date, delivery_date date"
     out = out_dir or new_run_dir(spark, "stream_line_status")
-    return KS.decide(changes, lines, LINE_KEY, RP.line_status_step, outcome, out, one_batch)
+    return KS.decide(changes, lines, LINE_KEY, steps.line_status_step, outcome, out, one_batch)
 
 
 def stream_price_versions(spark: SparkSession, base: str, feed_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -118,7 +118,7 @@ def stream_complaints(spark: SparkSession, base: str, feed_dir: str, out_dir: st
 
     identified = spark.readStream.schema(spark.read.parquet(f"{out}/changes").drop("batch").schema).parquet(f"{out}/changes")
     outcome = "seq long, op string, accepted boolean, reason string, complaint_id long, status string"
-    return KS.decide(identified.drop("batch"), complaints, ["complaint_id"], RP.complaint_step, outcome, f"{out}/decided")
+    return KS.decide(identified.drop("batch"), complaints, ["complaint_id"], steps.complaint_step, outcome, f"{out}/decided")
 
 
 def stream_order_totals(spark: SparkSession, base: str, feed_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.operators import cascade, guards, pricing
-from stallbook.operators.replay import price_version_step
+from stallbook.operators.changes import insert_price_version
 from stallbook.plans import changes, maintenance, validation
 from stallbook.session import work_dir
 from stallbook.sources.tables import SCHEMAS, read_table, table_path
@@ -39,12 +39,15 @@ def test_jobs_run_on_tables_with_nulls(spark, odd, job):
     assert job(spark, odd).count() > 0
 
 
-def test_price_change_without_start_lies_in_no_version():
+def test_price_change_without_start_lies_in_no_version(spark):
     day = dt.date(2020, 1, 5)
-    closed = {"shop_name": "s", "product_id": 1, "price_start": dt.date(2020, 1, 1), "price": 1, "price_end": day}
-    change = {"seq": 1, "op": "insert", "shop_name": "s", "product_id": 1, "price_start": None, "listing_exists": True, "set_columns": []}
-    outcome, versions = price_version_step([closed], change)
-    assert outcome["accepted"] and len(versions) == 2
+    prices = spark.createDataFrame([("s", 1, dt.date(2020, 1, 1), None, day)], SCHEMAS["price_history"])
+    listings = spark.createDataFrame([("s", 1, 1, None)], SCHEMAS["listings"])
+    change = {"seq": 1, "op": "insert", "target_table": "price_history", "shop_name": "s", "product_id": 1, "set_columns": []}
+    feed = spark.createDataFrame([tuple(change.get(c) for c in SCHEMAS["table_changes"].fieldNames())], SCHEMAS["table_changes"])
+    result = insert_price_version(prices, listings, feed)
+    assert result.outcomes.first().accepted and result.table.count() == 2
+    result.release()
 
 
 def test_unknown_employees_change_nothing(spark):
