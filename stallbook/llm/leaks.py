@@ -79,7 +79,8 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     terms = phrases.select("phrase", F.posexplode("phrase").alias("offset", "term"))
     terms = terms.groupBy("phrase", "term").agg(F.min("offset").alias("offset"))
     terms = stored(terms, "leaks")
-    count = _tokens(docs).select("term").join(terms.select("term").distinct(), "term").groupBy("term").count()
+    # Counted first, so that a frequent word is one row per task and not one per place.
+    count = _tokens(docs).groupBy("term").count().join(terms.select("term").distinct(), "term", "semi")
     # A phrase with a term that no document has can't occur; its other terms needn't be listed.
     ranked = terms.join(stored(count, "leaks"), "term", "left")
     ranked = ranked.groupBy("phrase").agg(

@@ -11,6 +11,7 @@ built for, a cascade therefore answers exactly, and without a join.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +19,13 @@ from pyspark.sql import functions as F
 
 from stallbook.session import stored
 
-#: A filter is sent to every task; larger lists need the rules split by host.
+#: A filter is sent to every task, so this bounds the list of rules (to 11 million), not the pages.
 MOST_WORDS = 1 << 22
-_BITS_PER_KEY = 12
+_BITS_PER_KEY, _BITS_SET = 24, 8
+#: The first filter has at least one word for so many keys of the universe.  As
+#: few words are in use then, fewer keys pass wrongly than are listed, however
+#: large the universe is, and later filters stay small.
+_KEYS_PER_WORD = 1 << 20
 
 RULES = [
     ("org", "/", "allow"),
@@ -51,7 +56,7 @@ def rule_keys(host: Column, path: Column, lengths: list[int]) -> Column:
 
 @dataclass
 class Cascade:
-    """Filters as arrays of 64-bit words; a key sets four bits of one word in each."""
+    """Filters as arrays of 64-bit words; a key sets eight bits of one word in each."""
 
     levels: list[np.ndarray]
 
@@ -67,8 +72,8 @@ class Cascade:
 
 def _place(key: Column, level: int, words: int) -> tuple[Column, Column]:
     h = F.xxhash64(F.lit(level), key)
-    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(h, 6 * k).bitwiseAND(63).cast("int")) for k in range(4)]
-    return F.pmod(F.xxhash64(key, F.lit(level)), F.lit(words)), bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2]).bitwiseOR(bits[3])
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(h, 6 * k).bitwiseAND(63).cast("int")) for k in range(_BITS_SET)]
+    return F.pmod(F.xxhash64(key, F.lit(level)), F.lit(words)), reduce(Column.bitwiseOR, bits)
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
@@ -76,8 +81,9 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     inside = stored(universe.join(listed, "key", "semi"), "url-rules")
     outside = universe.join(listed, "key", "anti")
     levels: list[np.ndarray] = []
+    least = min(universe.count() // _KEYS_PER_WORD, MOST_WORDS)
     while (count := inside.count()) or not levels:
-        words = max(1, -(-count * _BITS_PER_KEY // 64))
+        words = max(1, -(-count * _BITS_PER_KEY // 64), 0 if levels else least)
         if words > MOST_WORDS:
             raise ValueError(f"{count} keys need a larger filter than may be sent to every task")
         word, bits = _place(F.col("key"), len(levels), words)
