@@ -244,6 +244,15 @@ def line_membership_changes(order_lines, price_history, shop_orders, changes) ->
     return result
 
 
+def with_line_facts(price_history, listings, shop_orders, changes) -> DataFrame:
+    """Order-line inserts and deletes, with what their rule must know and what the line would cost."""
+    ch = changes_for(changes, "order_lines", "insert", "delete").select(*_CHANGE_FIELDS, *LINE_KEY, "new_qty")
+    ch = _flag(ch, shop_orders.select("order_id"), "order_id", "order_exists")
+    versions = price_history.dropDuplicates(VERSION_KEY).select(*VERSION_KEY, "price", F.lit(True).alias("version_exists"))
+    rates = listings.dropDuplicates(LISTING_KEY).select(*LISTING_KEY, "item_shipping_cost")
+    return ch.join(versions, VERSION_KEY, "left").join(rates, LISTING_KEY, "left")
+
+
 def totals_of_orders(order_ids: DataFrame, lines, price_history, listings) -> DataFrame:
     """Totals (as order_totals defines them) for the given distinct order ids."""
     their_lines = distinct_rows(lines.join(order_ids, "order_id", "left_semi"))

@@ -117,15 +117,15 @@ def price_history_as_scd(price_history: DataFrame) -> DataFrame:
     return valid.select(*VERSION_KEY, "price", F.least("price_end", F.date_sub(following, 1)).alias("price_end"))
 
 
-def line_costs(order_lines: DataFrame, price_history: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per order: product cost (price x qty) and shipping (listing rate once per
+def line_costs(order_lines: DataFrame, price_history: DataFrame, listings: DataFrame, by=("order_id",)) -> DataFrame:
+    """Per order, or other columns of the lines: product cost (price x qty) and shipping (listing rate once per
     line) of the given lines, which the caller has already deduplicated."""
     rates = listings.dropDuplicates(LISTING_KEY).select(*LISTING_KEY, "item_shipping_cost")
     return (
         order_lines.select(*VERSION_KEY, "order_id", "qty")
         .join(price_history.select(*VERSION_KEY, "price"), VERSION_KEY, "left")
         .join(rates, LISTING_KEY, "left")
-        .groupBy("order_id")
+        .groupBy(*by)
         .agg(
             F.sum(F.col("price") * F.col("qty")).alias("product_cost"),
             F.sum("item_shipping_cost").alias("shipping_cost"),

@@ -23,6 +23,7 @@ from stallbook.operators.changes import totals_of_orders
 from stallbook.operators.pricing import with_totals
 from stallbook.operators.subjects import SubjectResult, claim_subjects, withdraw_subjects
 from stallbook.session import new_run_dir, work_dir
+from stallbook.sources.conform import read_text_table
 from stallbook.sources.tables import SCHEMAS, SOURCE_TABLES, read_table, read_tables
 
 
@@ -243,3 +244,11 @@ def enforce_exclusive_subtype(spark: SparkSession, subjects: dict[str, DataFrame
 def delete_subtype_with_parent(spark: SparkSession, complaints: DataFrame, subjects: dict[str, DataFrame], requested: DataFrame) -> DataFrame:
     """Deletes subjects and the complaints they belong to."""
     return _written_subjects(spark, "delete_subtype_with_parent", withdraw_subjects(complaints, subjects, requested))
+
+
+def conform_order_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Reads text-typed order lines in the declared schema, and keeps rows with values that don't convert in ``quarantine``."""
+    run = new_run_dir(spark, "conform_order_lines")
+    rows = _write(read_text_table(spark, paths, "order_lines"), f"{run}/rows")
+    rows.where(F.size("bad_columns") > 0).write.parquet(f"{run}/quarantine")
+    return rows

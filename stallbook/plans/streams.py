@@ -9,11 +9,12 @@ the same stream again with that folder resumes where it stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators import changes as CH
-from stallbook.operators.changes import totals_of_orders
+from stallbook.operators.common import distinct_rows
+from stallbook.operators.pricing import line_costs, totals_for
 from stallbook.session import new_run_dir
 from stallbook.sources.tables import LINE_KEY, LISTING_KEY, RATING_KEY, read_tables
 from stallbook.streaming import feed_stream as FS
@@ -92,6 +93,19 @@ def stream_ratings(spark: SparkSession, base: str, feed_dir: str, out_dir: str |
     return replay.run(feed_dir)
 
 
+def _prepared(spark: SparkSession, changes: DataFrame, out: str, prepare) -> DataFrame:
+    """A stream of what ``prepare`` makes of each micro-batch of ``changes``, given also the prepared rows before it (or None)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = spark.read.parquet(f"{out}/changes").where(F.col("batch") < batch_id) if batch_id else None
+        prepare(batch, earlier).write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
+
+    writer = FS.unique_feed(changes).writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_prepared")
+    FS.run_to_end(writer.trigger(availableNow=True).start())
+    schema = spark.read.parquet(f"{out}/changes").drop("batch").schema
+    return spark.readStream.schema(schema).parquet(f"{out}/changes").drop("batch")
+
+
 def stream_complaints(spark: SparkSession, base: str, feed_dir: str, out_dir: str | None = None) -> DataFrame:
     """Complaint intake and workflow, in two streams.
 
@@ -101,60 +115,38 @@ def stream_complaints(spark: SparkSession, base: str, feed_dir: str, out_dir: st
     """
     t = read_tables(spark, base, ["complaints", "users", "employees", "shop_orders"])
     out = out_dir or new_run_dir(spark, "stream_complaints")
-    complaints = t["complaints"]
 
-    def identify(batch: DataFrame, batch_id: int) -> None:
+    def identify(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
         # Ids count as used once given, also if the complaint was refused.
-        used = complaints.select("complaint_id")
-        if batch_id > 0:
-            earlier = spark.read.parquet(f"{out}/changes").where(F.col("batch") < batch_id)
+        used = t["complaints"].select("complaint_id")
+        if earlier is not None:
             used = used.unionByName(earlier.where("op = 'insert'").select("complaint_id"))
-        found = CH.with_complaint_facts(used, t["users"], t["employees"], t["shop_orders"], batch)
-        found.write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
+        return CH.with_complaint_facts(used, t["users"], t["employees"], t["shop_orders"], batch)
 
     changes = _only("complaints", "insert", "update")(FS.read_feed_stream(spark, feed_dir))
-    writer = FS.unique_feed(changes).writeStream.foreachBatch(identify).option("checkpointLocation", f"{out}/_identified")
-    FS.run_to_end(writer.trigger(availableNow=True).start())
-
-    identified = spark.readStream.schema(spark.read.parquet(f"{out}/changes").drop("batch").schema).parquet(f"{out}/changes")
     outcome = "seq long, op string, accepted boolean, reason string, complaint_id long, status string"
-    return KS.decide(identified.drop("batch"), complaints, ["complaint_id"], steps.complaint_step, outcome, f"{out}/decided")
+    identified = _prepared(spark, changes, out, identify)
+    return KS.decide(identified, t["complaints"], ["complaint_id"], steps.complaint_step, outcome, f"{out}/decided")
 
 
 def stream_order_totals(spark: SparkSession, base: str, feed_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Totals of the orders each micro-batch touched, recomputed on the lines
-    that batch left; the final result keeps each order's latest totals."""
+    """Totals of every order that the feed adds lines to or removes lines from.
+
+    Each line's cost is kept as state, and each accepted change gives the
+    amount by which its order's totals move.  So no order is computed again:
+    its totals are those of the stored lines and the sum of these amounts.
+    """
     t = read_tables(spark, base, ["shop_orders", "order_lines", "price_history", "listings"])
     out = out_dir or new_run_dir(spark, "stream_order_totals")
     orders, prices, listings = t["shop_orders"], t["price_history"], t["listings"]
-
-    def totals(batch_id, result, new_lines):
-        touched = (
-            result.outcomes.filter("accepted")
-            .join(result.extra.filter("order_exists"), "seq")
-            .select("order_id")
-            .distinct()
-        )
-        totals_of_orders(touched, new_lines, prices, listings).write.mode("overwrite").parquet(
-            f"{out}/totals/batch={batch_id}"
-        )
-
-    replay = FS.SnapshotReplay(
-        spark,
-        out,
-        t["order_lines"],
-        LINE_KEY,
-        lambda table, ch: CH.line_membership_changes(table, prices, orders, ch),
-        _only("order_lines", "insert", "delete"),
-        ["seq", "accepted", "reason"],
-        "order_lines",
-        after_batch=totals,
-    )
-    replay.run(feed_dir)
-    all_totals = spark.read.parquet(f"{out}/totals")
-    w = Window.partitionBy("order_id").orderBy(F.col("batch").desc())
-    return (
-        all_totals.withColumn("_r", F.row_number().over(w))
-        .filter("_r = 1")
-        .select("order_id", "total_product_cost", "total_shipping_cost")
-    )
+    lines = distinct_rows(t["order_lines"])
+    changes = _only("order_lines", "insert", "delete")(FS.read_feed_stream(spark, feed_dir))
+    known = _prepared(spark, changes, out, lambda batch, _: CH.with_line_facts(prices, listings, orders, batch))
+    costs = line_costs(lines, prices, listings, by=LINE_KEY)
+    outcome = "seq long, accepted boolean, reason string, order_id long, product_cost decimal(38,4), shipping_cost decimal(38,4)"
+    decided = KS.decide(known, costs, LINE_KEY, steps.line_cost_step, outcome, f"{out}/decided")
+    moved = decided.where("accepted").groupBy("order_id").agg(*[F.sum(c).alias(c) for c in ("product_cost", "shipping_cost")])
+    moved = moved.join(orders.select("order_id"), "order_id", "left_semi")
+    stored = line_costs(lines.join(moved, "order_id", "left_semi"), prices, listings)
+    both = moved.unionByName(stored).groupBy("order_id").agg(*[F.sum(c).alias(c) for c in ("product_cost", "shipping_cost")])
+    return totals_for(moved.select("order_id"), both)

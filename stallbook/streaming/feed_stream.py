@@ -116,9 +116,7 @@ class SnapshotReplay:
         select_changes: Callable[[DataFrame], DataFrame],
         outcome_columns: list[str],
         table_name: str,
-        after_batch=None,
     ):
-        self.after_batch = after_batch
         self.spark = spark
         self.out = out_dir
         self.initial = initial
@@ -169,9 +167,6 @@ class SnapshotReplay:
         result.table.write.mode("overwrite").parquet(f"{base}/table/batch={batch_id}")
         if "op" in self.columns and "op" not in result.outcomes.columns:
             result.outcomes = result.outcomes.join(fresh.select("seq", "op"), "seq")
-        if self.after_batch is not None:
-            new_table = self.spark.read.schema(SCHEMAS[self.table_name]).parquet(f"{base}/table/batch={batch_id}")
-            self.after_batch(batch_id, result, new_table)
         stale_out = stale.select("seq", "op").withColumn("accepted", F.lit(False)).withColumn(
             "reason", F.lit("stale_change")
         )

@@ -7,6 +7,8 @@ the new row.  The batch jobs apply the same rules to whole feeds in
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from stallbook.operators.line_flow import RETURN_DAYS
 
 NEXT_STATUS = {"being processed": "shipped", "shipped": "delivered", "delivered": "returned"}
@@ -43,6 +45,33 @@ def line_status_step(row: dict | None, ch: dict):
     return _outcome(ch, accepted=True, **after(row)), row
 
 
+def line_cost_step(row: dict | None, ch: dict):
+    """An order line added or removed, with what that adds to its order's totals.
+
+    ``row`` holds the ``product_cost`` and ``shipping_cost`` of the lines
+    stored under the key.
+    """
+
+    def counted(reason, row, cost=None):
+        costs = {} if reason else {c: cost[c] or Decimal(0) for c in ("product_cost", "shipping_cost")}
+        return _outcome(ch, accepted=reason is None, reason=reason, order_id=ch["order_id"], **costs), row
+
+    if ch["op"] == "delete":
+        if row is None:
+            return counted("not_found", row)
+        return counted(None, None, {c: -(row[c] or 0) for c in ("product_cost", "shipping_cost")})
+    if row is not None:
+        return counted("duplicate_key", row)
+    if not (ch.get("version_exists") and ch.get("order_exists")):
+        return counted("missing_parent", row)
+    qty = ch.get("new_qty") if _listed(ch, "qty") else 1
+    if qty is None or qty <= 0:
+        return counted("out_of_range", row)
+    cost = {"product_cost": (ch.get("price") or 0) * qty, "shipping_cost": ch.get("item_shipping_cost")}
+    new = {c: ch[c] for c in ("shop_name", "product_id", "price_start", "order_id")}
+    return counted(None, new | cost, cost)
+
+
 def complaint_step(row: dict | None, ch: dict):
     """One complaint intake or workflow change; ``row`` is the current complaint."""
     if ch["op"] == "insert":

@@ -1,5 +1,7 @@
 """Validation checks against brute-force SQL built from the table registry."""
 
+from decimal import Decimal
+
 import pytest
 from compare import assert_same_rows, check_against_sql
 from conftest import duck
@@ -170,3 +172,33 @@ def test_fused_table_violations_equal_separate_checks(tables_and_con):
     fused = reduce(DataFrame.unionByName, [C.keyed_table_violations(src[n], n) for n in SOURCE_TABLES])
     assert separate.count() == fused.count()
     assert separate.exceptAll(fused).count() == 0
+
+
+def _one_row(spark, name, values):
+    return spark.createDataFrame([tuple(values.get(f.name) for f in SCHEMAS[name].fields)], SCHEMAS[name])
+
+
+@pytest.mark.parametrize(
+    "name, column, fits, breaks",
+    [
+        *[(t, c, "é" * 64, "é" * 65) for t, c in [
+            ("users", "name"), ("employees", "name"), ("products", "name"), ("products", "maker"), ("products", "category"),
+            ("listings", "shop_name"), ("price_history", "shop_name"), ("order_lines", "shop_name"), ("ratings", "shop_name"),
+            ("comments", "shop_name"), ("complaints", "subject_shop_name"),
+        ]],
+        ("shop_orders", "shipping_addr", "a" * 256, "a" * 257),
+        ("order_lines", "status", "s" * 20, "s" * 21), ("complaints", "status", "s" * 20, "s" * 21),
+        # Passwords are measured in bytes; these are made up for the test.
+        *[(t, "password", fits, breaks) for t in ("users", "employees") for fits, breaks in [("é" * 4, "é" * 3 + "a"), ("é" * 128, "é" * 128 + "a")]],
+        ("employees", "salary", Decimal(0), Decimal("-0.0001")),
+        ("shop_orders", "total_shipping_cost", Decimal(0), Decimal("-0.0001")), ("shop_orders", "total_product_cost", Decimal(0), Decimal("-0.0001")),
+        ("listings", "stock_qty", 0, -1), ("listings", "item_shipping_cost", Decimal(0), Decimal("-0.0001")),
+        ("price_history", "price", Decimal(0), Decimal("-0.0001")), ("order_lines", "qty", 1, 0),
+        ("ratings", "rating", 1, 0), ("ratings", "rating", 5, 6),
+    ],
+)
+def test_both_sides_of_each_limit(spark, name, column, fits, breaks):
+    check = C.check_string_length if isinstance(fits, str) else C.check_numeric_range
+    assert check({name: _one_row(spark, name, {column: fits})}).count() == 0
+    found = check({name: _one_row(spark, name, {column: breaks})}).collect()
+    assert len(found) == 1 and column in found[0].rule

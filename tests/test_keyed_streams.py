@@ -8,7 +8,7 @@ from test_line_flow import made_up_feed
 
 from stallbook.operators import changes as CH
 from stallbook.plans import streams
-from stallbook.sources.tables import SCHEMAS, table_path
+from stallbook.sources.tables import SCHEMAS, read_table, table_path
 
 START = dt.date(2019, 1, 1)
 
@@ -82,3 +82,17 @@ def test_complaints_in_one_or_many_batches(spark, tmp_path):
         found = streams.stream_complaints(spark, base, str(tmp_path / name))
         assert sorted((r.seq, r.accepted, r.reason, r.complaint_id, r.status) for r in found.collect()) == want
     batch.release()
+
+
+def test_order_totals_in_one_or_many_batches(spark, sf001, tmp_path):
+    tables = [read_table(spark, sf001, t) for t in ("shop_orders", "order_lines", "price_history", "listings", "table_changes")]
+    feed = tables[-1].where("target_table = 'order_lines'")
+    batch = CH.refresh_order_totals(*tables)
+    want = sorted(map(tuple, batch.outcomes.collect()))
+    assert len(want) > 5
+    middle = feed.agg({"seq": "max"}).first()[0] // 2
+    for name, parts in {"one": ["true"], "many": [f"seq < {middle}", f"seq between {middle} and {middle + 20}", f"seq > {middle + 20}"]}.items():
+        for part in parts:
+            feed.where(part).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+        assert sorted(map(tuple, streams.stream_order_totals(spark, sf001, str(tmp_path / name)).collect())) == want
+    batch.release()

@@ -1,5 +1,7 @@
 """Loads: row conservation and reruns, quarantine tags, text round trip."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from compare import check_against_sql
@@ -70,3 +72,14 @@ def test_conform_round_trip_and_flags(spark, sf001):
     row = conform(bad, "order_lines").first()
     assert row.qty is None and row.price_start is None and str(row.status_change_date) == "2018-06-01"
     assert row.order_id == 7 and row.bad_columns == ["price_start", "qty"]
+
+
+def test_rows_that_do_not_convert_are_kept_apart(spark, tmp_path):
+    # Made-up bad values.
+    rows = [("s", "1", "2019-1-5", "7"), ("s", "x", "2019-02-30", "7"), (None, None, None, "1.5")]
+    spark.createDataFrame(rows, "SHOP_NAME string, Product_Id string, price_start string, QTY string").write.parquet(str(tmp_path / "lines"))
+    found = maintenance.conform_order_lines(spark, [str(tmp_path / "lines")])
+    run = os.path.dirname(found.inputFiles()[0].rpartition("/")[0])
+    bad = [["price_start", "product_id"], ["qty"]]
+    assert sorted(r.bad_columns for r in found.collect()) == [[], *bad]
+    assert sorted(r.bad_columns for r in spark.read.parquet(f"{run}/quarantine").collect()) == bad
