@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions import days_between, mean_2dp, word_count
 from stallbook.operators.common import distinct_rows, sql_mean, unique_orders
-from stallbook.sources.tables import VERSION_KEY
+from stallbook.sources.tables import LISTING_KEY, VERSION_KEY
 
 
 def _line_prices(lines: DataFrame, price_history: DataFrame) -> DataFrame:
@@ -258,6 +258,51 @@ def comment_activity_by_product(comments, replies) -> DataFrame:
     )
 
 
+def sales_by_category(order_lines, shop_orders, products, price_history) -> DataFrame:
+    """Monthly sales per category and maker, per category, and of the whole marketplace.
+
+    ``level`` ('maker', 'category' or 'all') tells subtotals from groups whose
+    category or maker is NULL.
+    """
+    orders = unique_orders(shop_orders.select("order_id", "ordered_date", "user_id"))
+    lines = _line_prices(distinct_rows(order_lines, ["order_id"]).join(orders, "order_id"), price_history)
+    lines = lines.join(products.select("product_id", "category", "maker"), "product_id", "left")
+    # One row per order and maker: an order has one buyer and one day.
+    lines = lines.groupBy(F.trunc("ordered_date", "month").alias("order_month"), "category", "maker", "order_id", "user_id").agg(
+        F.sum(F.col("qty").cast("long")).alias("units"), F.sum(_amount()).alias("revenue")
+    )
+    month, category, maker = F.col("order_month"), F.col("category"), F.col("maker")
+    levels = F.when(F.grouping("category") == 1, "all").when(F.grouping("maker") == 1, "category").otherwise("maker")
+    found = lines.groupingSets([[month, category, maker], [month, category], [month]], month, category, maker).agg(
+        levels.alias("level"),
+        F.countDistinct("order_id").alias("n_orders"),
+        F.countDistinct("user_id").alias("n_buyers"),
+        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,4)").alias("revenue"),
+    )
+    return found.select("order_month", "level", "category", "maker", "n_orders", "n_buyers", "units", "revenue")
+
+
+def price_change_response(price_history, order_lines, shop_orders, days: int = 28) -> DataFrame:
+    """For each price change of a listing, units ordered in the days before and from it on.
+
+    A change is a version that is not its listing's first.  All lines of the
+    listing count, whichever version they were sold at.
+    """
+    in_order = Window.partitionBy(*LISTING_KEY).orderBy("price_start")
+    versions = price_history.dropDuplicates(VERSION_KEY).withColumns({"first": F.row_number().over(in_order) == 1, "old_price": F.lag("price").over(in_order)})
+    changes = versions.where("not first").select(*VERSION_KEY, "old_price", F.col("price").alias("new_price"))
+    orders = unique_orders(shop_orders.select("order_id", "ordered_date"))
+    # One row per listing and day, so a popular listing is no larger than others.
+    daily = distinct_rows(order_lines, ["order_id"]).join(orders, "order_id").groupBy(*LISTING_KEY, "ordered_date").agg(F.sum("qty").alias("units"))
+    since = F.datediff("ordered_date", "price_start")
+    near = changes.select(*VERSION_KEY).join(daily, LISTING_KEY).where(since.between(-days, days - 1))
+    sums = near.groupBy(*VERSION_KEY).agg(F.sum(F.when(since < 0, F.col("units"))).alias("before"), F.sum(F.when(since >= 0, F.col("units"))).alias("after"))
+    return changes.join(sums, VERSION_KEY, "left").select(
+        *VERSION_KEY, "old_price", "new_price", F.coalesce("before", F.lit(0)).alias("units_before"), F.coalesce("after", F.lit(0)).alias("units_after")
+    )
+
+
 # Reference SQL (DuckDB dialect), used by tests.
 _LINES_WITH_ORDERS = """
   (SELECT DISTINCT * FROM order_lines) l
@@ -353,3 +398,27 @@ SELECT cohort_month,
        count(*) AS n_users
 FROM c GROUP BY 1, 2
 """
+
+SALES_BY_CATEGORY_SQL = """
+WITH o AS (SELECT DISTINCT order_id, user_id, ordered_date FROM shop_orders),
+l AS (SELECT CAST(date_trunc('month', o.ordered_date) AS DATE) AS order_month, p.category, p.maker, l.order_id, o.user_id, l.qty, h.price * l.qty AS amount
+      FROM (SELECT DISTINCT * FROM order_lines) l JOIN o USING (order_id) LEFT JOIN products p USING (product_id)
+      LEFT JOIN price_history h ON h.shop_name = l.shop_name AND h.product_id = l.product_id AND h.price_start = l.price_start)
+SELECT order_month, CASE WHEN grouping(category) = 1 THEN 'all' WHEN grouping(maker) = 1 THEN 'category' ELSE 'maker' END AS level, category, maker,
+       count(DISTINCT order_id) AS n_orders, count(DISTINCT user_id) AS n_buyers, coalesce(sum(qty), 0) AS units,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(38, 4)) AS revenue
+FROM l GROUP BY GROUPING SETS ((order_month, category, maker), (order_month, category), (order_month))
+"""
+
+PRICE_CHANGE_RESPONSE_SQL = """
+WITH v AS (SELECT shop_name, product_id, price_start, price, lag(price) OVER w AS old_price, row_number() OVER w AS n
+           FROM price_history WINDOW w AS (PARTITION BY shop_name, product_id ORDER BY price_start)),
+l AS (SELECT l.shop_name, l.product_id, l.qty, o.ordered_date
+      FROM (SELECT DISTINCT * FROM order_lines) l JOIN (SELECT DISTINCT order_id, ordered_date FROM shop_orders) o USING (order_id))
+SELECT v.shop_name, v.product_id, v.price_start, v.old_price, v.price AS new_price,
+       coalesce(sum(l.qty) FILTER (WHERE l.ordered_date < v.price_start), 0) AS units_before,
+       coalesce(sum(l.qty) FILTER (WHERE l.ordered_date >= v.price_start), 0) AS units_after
+FROM v LEFT JOIN l ON l.shop_name = v.shop_name AND l.product_id = v.product_id
+     AND l.ordered_date >= v.price_start - 28 AND l.ordered_date < v.price_start + 28
+WHERE v.n > 1 GROUP BY ALL
+"""

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators import analytics as A
-from stallbook.operators import baskets, subjects
+from stallbook.operators import baskets, exports, subjects
 from stallbook.operators import reports as R
-from stallbook.sources.tables import read_table
+from stallbook.session import new_run_dir, stored
+from stallbook.sources.tables import read_table, read_tables
 
 
 def _t(spark, base, name):
@@ -125,3 +126,23 @@ def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
 def complaint_subject_activity(spark: SparkSession, base: str) -> DataFrame:
     names = ["complaints", "archived_complaints", "listings", "comments", "order_lines"]
     return subjects.complaint_subject_activity(*[_t(spark, base, name) for name in names])
+
+
+def sales_by_category(spark: SparkSession, base: str) -> DataFrame:
+    return A.sales_by_category(*[_t(spark, base, name) for name in ("order_lines", "shop_orders", "products", "price_history")])
+
+
+def price_change_response(spark: SparkSession, base: str) -> DataFrame:
+    return A.price_change_response(*[_t(spark, base, name) for name in ("price_history", "order_lines", "shop_orders")])
+
+
+def product_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the documents as JSON lines for the search site, and returns them."""
+    names = ("products", "listings", "price_history", "ratings")
+    found = stored(exports.product_documents(*[_t(spark, base, name) for name in names]), "product_documents")
+    found.write.json(new_run_dir(spark, "product_documents_json"), ignoreNullFields=False)
+    return found
+
+
+def export_user_data(spark: SparkSession, base: str) -> DataFrame:
+    return exports.export_user_data(read_tables(spark, base))
