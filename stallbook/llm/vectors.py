@@ -3,14 +3,13 @@
 Each tree splits the vectors again and again at the median of a random
 direction.  Vectors near a border go to both sides, so close ones rarely part.
 All pairs within a leaf are compared; over several trees nearly every close
-pair meets at least once.  Borders are fitted on a bounded sample, but every
-vector is placed in every tree.
+pair meets at least once.  Trees are split until their leaves are small, so
+the number of vectors in a leaf doesn't grow with the table.  A few levels are
+fitted at a time, each leaf on a bounded sample of its own vectors.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,53 +18,110 @@ from pyspark.sql import functions as F
 from stallbook.llm.components import components
 from stallbook.session import stored
 
-#: Larger leaves are compared in blocks of this many vectors.
-BLOCK = 1500
-
-
-@dataclass
-class Forest:
-    """Per tree and inner node, a direction and the border on it; ``overlap`` is the shared margin."""
-
-    directions: np.ndarray
-    borders: np.ndarray
-    depth: int
-    overlap: float
-
-    def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row and leaf code of each place that the vectors have; codes rise with the tree."""
-        rows, codes = [], []
-        for tree, (directions, borders) in enumerate(zip(self.directions, self.borders, strict=True)):
-            row, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
-            for _ in range(self.depth):
-                side = np.einsum("ij,ij->i", vectors[row], directions[node]) - borders[node]
-                left, right = side <= self.overlap, side > -self.overlap
-                row = np.concatenate([row[left], row[right]])
-                node = np.concatenate([2 * node[left] + 1, 2 * node[right] + 2])
-            rows.append(row)
-            codes.append((np.int64(tree) << 40) + node)
-        return np.concatenate(rows), np.concatenate(codes)
-
-
-def grow(sample: np.ndarray, count: int, cosine: float, trees: int) -> Forest:
-    """Fits the trees' borders; ``count`` vectors should give leaves of about half a block."""
-    rng = np.random.default_rng(5)
-    # No border is fitted on fewer than 32 vectors of the sample.
-    depth = int(max(0, min(np.ceil(np.log2(max(count, 1) / (BLOCK / 2))), np.floor(np.log2(max(len(sample), 1) / 32)))))
-    nodes, size = 2**depth - 1, sample.shape[1]
-    directions = rng.normal(size=(trees, nodes, size))
-    directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-    borders = np.zeros((trees, nodes))
-    for tree in range(trees):
-        node = np.zeros(len(sample), np.int64)
-        for level in range(depth):
-            side = np.einsum("ij,ij->i", sample, directions[tree, node])
-            for k in range(2**level - 1, 2 ** (level + 1) - 1):
-                if (here := node == k).any():
-                    borders[tree, k] = np.median(side[here])
-            node = 2 * node + 1 + (side > borders[tree, node])
-    # Close vectors differ by about this much along a random direction.
-    return Forest(directions, borders, depth, 0.6 * np.sqrt((2 - 2 * cosine) / max(size, 1)))
+#: Vectors in a leaf; what can't be split further is compared in blocks of this many.
+LEAF = 1500
+
+_LEVELS = 6  # fitted at a time
+_NODES = 2**_LEVELS - 1
+_OPEN, _SETTLED = -1, -2  # ends of a tree that may be split further, and that may not
+
+
+def _directions(size: int) -> np.ndarray:
+    """The random directions that all trees choose from."""
+    drawn = np.random.default_rng(5).normal(size=(256, size))
+    return drawn / np.linalg.norm(drawn, axis=1, keepdims=True)
+
+
+def _margin(cosine: float, size: int) -> float:
+    """How far beyond a border vectors are still taken along: a third of how much close ones differ there."""
+    return 0.3 * float(np.sqrt((2 - 2 * cosine) / max(size, 1)))
+
+
+def _fit(cosine: float, leaf: int):
+    """The next levels of one leaf's tree: per node a direction, or how the tree ends there, and a border."""
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        code, count = (table[c][0].as_py() for c in ("code", "count"))
+        units = _units(table["vector"].combine_chunks())
+        directions, margin = _directions(units.shape[1]), _margin(cosine, units.shape[1])
+        rng = np.random.default_rng(code % 2**63)
+        picks, borders = np.full(_NODES, _OPEN, np.int32), np.zeros(_NODES)
+        members = {0: np.arange(len(units))}
+        for node in range(_NODES):
+            here = members.pop(node, None)
+            if here is None or len(here) * count <= leaf * len(units):
+                continue
+            tried = rng.choice(len(directions), 16, replace=False)
+            side = units[here] @ directions[tried].T
+            middle = np.median(side, axis=0)
+            side -= middle
+            both = (np.abs(side) <= margin).mean(0)
+            best = both.argmin()
+            # With more vectors on both sides, the halves would take as many comparisons as the whole.
+            if both[best] > 0.4:
+                picks[node] = _SETTLED
+                continue
+            picks[node], borders[node] = tried[best], middle[best]
+            members[2 * node + 1] = here[side[:, best] <= margin]
+            members[2 * node + 2] = here[side[:, best] > -margin]
+        return pa.table({"code": [code], "picks": [picks], "borders": [borders]})
+
+    return fit
+
+
+def _walk(cosine: float):
+    """The ends that each vector reaches in its tree; those of settled nodes are negative."""
+
+    @F.arrow_udf("array<int>")
+    def walk(vectors: pa.Array, picks: pa.Array, borders: pa.Array) -> pa.Array:
+        if not len(vectors):
+            return pa.array([], pa.list_(pa.int32()))
+        units = _units(vectors)
+        directions, margin = _directions(units.shape[1]), _margin(cosine, units.shape[1])
+        picks, borders = (x.flatten().to_numpy().reshape(len(units), _NODES) for x in (picks, borders))
+        row, node = np.arange(len(units)), np.zeros(len(units), np.int64)
+        rows, ends = [], []
+        for level in range(_LEVELS + 1):
+            pick = picks[row, node] if level < _LEVELS else np.full(len(row), _OPEN)
+            end = pick < 0
+            rows.append(row[end])
+            ends.append(np.where(pick == _SETTLED, -1 - node, node)[end])
+            row, node, pick = row[~end], node[~end], pick[~end]
+            if not len(row):
+                break
+            side = np.einsum("ij,ij->i", units[row], directions[pick]) - borders[row, node]
+            left, right = side <= margin, side > -margin
+            row, node = np.concatenate([row[left], row[right]]), np.concatenate([2 * node[left] + 1, 2 * node[right] + 2])
+        rows, ends = np.concatenate(rows), np.concatenate(ends).astype(np.int32)
+        order = np.argsort(rows, kind="stable")
+        offsets = np.searchsorted(rows[order], np.arange(len(units) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ends[order]))
+
+    return walk
+
+
+def leaves(kinds: DataFrame, cosine: float, trees: int, leaf: int = LEAF, max_sample: int = 20_000) -> DataFrame:
+    """``node`` and ``code`` of every leaf that each of ``kinds`` (``node``, ``vector``) has a place in.
+
+    Each step fits up to six levels of every tree that still has more than
+    ``leaf`` vectors in a leaf, on about ``max_sample`` vectors of that leaf.
+    """
+    vectors = kinds.select("node", "vector")
+    roots = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(trees).cast("bigint")))
+    places = kinds.select("node", roots.alias("code"), F.lit(True).alias("open"))
+    while True:
+        large = stored(places.where("open").groupBy("code").count().where(F.col("count") > leaf), "leaves")
+        if large.isEmpty():
+            return places.select("node", "code")
+        split = places.where("open").join(large, "code")
+        drawn = F.pmod(F.xxhash64("code", "node"), F.lit(1 << 30)).cast("double") * F.col("count") < float(max_sample << 30)
+        sample = split.where(drawn).join(vectors, "node").select("code", "count", "vector")
+        fits = stored(sample.groupBy("code").applyInArrow(_fit(cosine, leaf), "code bigint, picks array<int>, borders array<double>"), "leaves")
+        ends = split.join(vectors, "node").join(fits, "code").select("node", "code", F.explode(_walk(cosine)("vector", "picks", "borders")).alias("end"))
+        ends = ends.select("node", F.xxhash64("code", "end").alias("code"), (F.col("end") >= 0).alias("open"))
+        rest = places.join(large, "code", "anti").select("node", "code", F.lit(False).alias("open"))
+        places = stored(rest.unionByName(ends), "leaves")
 
 
 def _units(column: pa.Array) -> np.ndarray:
@@ -117,7 +173,7 @@ def _compare(cosine: float):
     return compare
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.95, trees: int = 5, max_sample: int = 20_000) -> DataFrame:
+def near_vectors(vectors: DataFrame, cosine: float = 0.95, trees: int = 6, leaf: int = LEAF) -> DataFrame:
     """Links the rows of ``vectors`` (``vec_id``, ``embedding``) whose cosine is at least ``cosine``.
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id
@@ -131,10 +187,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, trees: int = 5, max_s
     kinds = rows.where("vector is not null").groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("vec_id"))
     kinds = stored(kinds.withColumn("node", F.xxhash64("vector")), "vectors")
     linked = None
-    for size, count in sorted((r[0], r[1]) for r in kinds.groupBy(F.size("vector")).count().collect()):
-        same = kinds.where(F.size("vector") == size)
-        sample = _units(same.orderBy(F.xxhash64("node"), "node").limit(max_sample).select("vector").toArrow()["vector"].combine_chunks())
-        found = _links(same, grow(sample, count, cosine, trees), cosine)
+    for size in sorted(r[0] for r in kinds.select(F.size("vector")).distinct().collect()):
+        found = _links(kinds.where(F.size("vector") == size), cosine, trees, leaf)
         linked = found if linked is None else linked.union(found)
     if linked is None:
         alone = F.col("vec_id")
@@ -154,22 +208,12 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, trees: int = 5, max_s
     )
 
 
-def _links(kinds: DataFrame, forest: Forest, cosine: float) -> DataFrame:
-    shared = kinds.sparkSession.sparkContext.broadcast(forest)
-
-    @F.arrow_udf("array<bigint>")
-    def leaves(vectors: pa.Array) -> pa.Array:
-        if not len(vectors):
-            return pa.array([], pa.list_(pa.int64()))
-        rows, codes = shared.value.leaves(_units(vectors))
-        order = np.lexsort((codes, rows))
-        ends = np.searchsorted(rows[order], np.arange(len(vectors) + 1))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes[order]))
-
-    placed = stored(kinds.select("node", "copies", "vector", leaves("vector").alias("codes")), "vectors")
+def _links(kinds: DataFrame, cosine: float, trees: int, leaf: int) -> DataFrame:
+    codes = leaves(kinds, cosine, trees, leaf).groupBy("node").agg(F.collect_list("code").alias("codes"))
+    placed = stored(kinds.select("node", "copies", "vector").join(codes, "node"), "vectors")
     places = placed.withColumn("code", F.explode("codes"))
     # A leaf of several blocks is compared block by block, so no task holds more than two of them.
-    blocks = places.groupBy("code").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = places.groupBy("code").agg(F.ceil(F.count("*") / leaf).cast("int").alias("blocks"))
     places = places.join(blocks, "code").withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     places = places.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     places = places.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,6 +147,30 @@ def test_vectors_equal_brute_force(spark):
     assert found == {i: (links[i], root[i]) for i in root}
 
 
+def test_split_trees_find_nearly_all_links(spark):
+    rng = np.random.default_rng(4)
+    units = rng.normal(size=(2400, 32))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    # Copies of 600 vectors just inside the limit, and a third of all rows so close that no border parts them.
+    aside = rng.normal(size=(600, 32))
+    aside -= (aside * units[:600]).sum(1, keepdims=True) * units[:600]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    near = 0.951 * units[:600] + np.sqrt(1 - 0.951**2) * aside
+    crowd = units[700] + rng.normal(size=(1500, 32)) * 0.002
+    every = np.concatenate([units, near, crowd])
+    every /= np.linalg.norm(every, axis=1, keepdims=True)
+    frame = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(every)), "embedding": every.tolist()}))
+    links = (every @ every.T >= 0.95).sum(1) - 1
+    found = {r.vec_id: r.n_links for r in vectors.near_vectors(frame, leaf=150).collect()}
+    assert all(found[i] <= n for i, n in enumerate(links))
+    assert sum(found[i] for i in range(600)) >= 0.95 * links[:600].sum()
+    assert all(found[i] == links[i] for i in range(3000, 4500))
+
+    kinds = frame.where("vec_id < 3000").select(F.col("vec_id").alias("node"), F.col("embedding").alias("vector"))
+    sizes = vectors.leaves(kinds, 0.95, 6, 150).groupBy("code").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 150
+
+
 def test_empty_tables(spark, docs):
     none = docs.where(F.lit(False))
     assert minhash.near_duplicates(none).count() == 0
