@@ -4,7 +4,7 @@ The index lists, for a term, every document and position where it stands.
 Only terms that can decide a search are listed: of each benchmark window, the
 two that are rarest in the documents.  Their lists, shifted by the terms'
 places in the window, are intersected, and what is left is compared with the
-words around it.  Everything runs as DataFrame operations.
+texts' own words.  Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def _tokens(docs: DataFrame) -> DataFrame:
     out documents without words.
     """
     found = docs.select(*_key(), words().alias("w"))
-    return found.select("doc_id", "version", "w", F.posexplode_outer("w").alias("position", "term"))
+    return found.select("doc_id", "version", F.posexplode_outer("w").alias("position", "term"))
 
 
 def _key() -> list[Column]:
@@ -46,19 +46,13 @@ def _key() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("version")]
 
 
-def postings(docs: DataFrame, terms: DataFrame, around: int = 0) -> DataFrame:
+def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """The index: ``term``, ``doc_id``, ``version`` and ``position`` (from 0) of each of ``terms``.
 
-    ``version`` tells texts with the same id apart.  ``before`` and ``after``
-    hold up to ``around`` words on either side.
+    ``version`` tells texts with the same id apart.
     """
     found = _tokens(docs).join(terms.select("term").distinct(), "term")
-    first = F.greatest(F.col("position") - around, F.lit(0))
-    return found.select(
-        "term", "doc_id", "version", "position",
-        F.slice("w", first + 1, F.col("position") - first).alias("before"),
-        F.slice("w", F.col("position") + 2, around).alias("after"),
-    )
+    return found.select("term", "doc_id", "version", "position")
 
 
 def close_matches(index: DataFrame, pairs: DataFrame, distance: int) -> DataFrame:
@@ -98,8 +92,7 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame) -> DataFrame:
         "leaks",
     )
     listed = rarest.select("term").union(rarest.select("next_term").where("next_term is not null")).distinct()
-    longest = phrases.agg(F.max(F.size("phrase"))).first()[0] or 1
-    index = stored(postings(docs, stored(listed, "leaks"), longest - 1), "leaks")
+    index = stored(postings(docs, stored(listed, "leaks")), "leaks")
 
     found = index.join(rarest, "term").withColumn("start", F.col("position") - F.col("offset")).where("start >= 0")
     # A struct makes null ids equal to each other.
@@ -109,9 +102,12 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     found = found.withColumns({"id": F.struct("doc_id"), "next_position": F.col("start") + F.col("next_offset")})
     pairs = found.where("next_term is not null").join(beside, ["id", "version", "next_term", "next_position"], "semi")
     found = pairs.unionByName(found.where("next_term is null"))
-    around = F.concat("before", F.array("term"), "after")
-    there = F.slice(around, F.greatest(F.size("before") - F.col("offset") + 1, F.lit(1)), F.size("phrase"))
-    return found.where(there == F.col("phrase")).select("doc_id", "version", "start", "phrase").distinct()
+    # The words are fetched only now, once for all places of a text.
+    places = found.groupBy("id", "version").agg(F.collect_set(F.struct("start", "phrase")).alias("places"))
+    texts = docs.select(*_key(), F.struct("doc_id").alias("id"), "text").join(stored(places, "leaks"), ["id", "version"])
+    texts = texts.select("doc_id", "version", "places", F.explode(F.array(words())).alias("w"))
+    there = F.filter("places", lambda p: F.slice("w", p["start"] + 1, F.size(p["phrase"])) == p["phrase"])
+    return texts.select("doc_id", "version", F.explode(there).alias("place")).select("doc_id", "version", "place.*").distinct()
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:

@@ -2,9 +2,8 @@
 
 ``register(spark)`` adds the format ``warc``, which reads and writes folders
 of ``.warc.gz`` files.  Each record is a gzip member of its own whose header
-states its length, so a reader unpacks a record's first bytes, tests the
-filters on its headers and skips the rest if the record or its payload is not
-wanted.  Members without that length (from other writers) are unpacked to
+states its length, so a reader unpacks a record's header, tests the filters on
+it and skips the rest if the record or its payload is not wanted.  Members without that length (from other writers) are unpacked to
 their end.
 
 Folders are opened through ``pyarrow.fs``: local and shared mounts, S3, GCS
@@ -53,6 +52,7 @@ _HEADERS = {
     "refers_to": "warc-refers-to",
 }
 _FIRST_READ = 1 << 14
+_HEADER_STEP = 512  # bytes unpacked at a time while headers are read
 _BATCH_BYTES = 8 << 20
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -129,6 +129,36 @@ class WarcWriter(DataSourceArrowWriter):
                 store.move(f"{folder}/.{message.name}", f"{folder}/{message.name}")
 
 
+class _Member:
+    """The gzip member at a file's position, unpacked no further than asked."""
+
+    def __init__(self, file):
+        self.file, self.start, self.content = file, file.tell(), b""
+        self.packed = file.read(_FIRST_READ)
+        self.unpacker = zlib.decompressobj(31)
+        stated = len(self.packed) >= 20 and self.packed[3] & 4 and self.packed[12:14] == b"sl"
+        self.length = struct.unpack("<I", self.packed[16:20])[0] if stated else None
+
+    def after_blank_line(self, start: int) -> int:
+        """Where the header that begins at ``start`` ends."""
+        while (end := self.content.find(b"\r\n\r\n", start)) < 0:
+            self.packed = self.packed or self.file.read(_FIRST_READ)
+            if self.unpacker.eof or not self.packed:
+                return len(self.content)
+            self.content += self.unpacker.decompress(self.packed, _HEADER_STEP)
+            self.packed = self.unpacker.unconsumed_tail
+        return end + 4
+
+    def unpack(self) -> None:
+        """Unpacks what is left, which also tells the length if the member doesn't state it."""
+        parts = [self.content]
+        while not self.unpacker.eof and (more := self.packed or self.file.read(1 << 20)):
+            parts.append(self.unpacker.decompress(more))
+            self.packed = b""
+        self.content = b"".join(parts)
+        self.length = self.length or self.file.tell() - len(self.unpacker.unused_data) - self.start
+
+
 class WarcReader(DataSourceReader):
     """One task per file; equality, ``in`` and prefix filters on header columns are tested before unpacking."""
 
@@ -180,36 +210,26 @@ class WarcReader(DataSourceReader):
         at, end = 0, file.size()
         while at < end:
             file.seek(at)
-            packed = file.read(_FIRST_READ)
-            length = struct.unpack("<I", packed[16:20])[0] if packed[3] & 4 and packed[12:14] == b"sl" else None
-            unpacker = zlib.decompressobj(31)
-            content = unpacker.decompress(packed)
-            while (head_end := content.find(b"\r\n\r\n")) < 0 or content.find(b"\r\n\r\n", head_end + 4) < 0:
-                if unpacker.eof or not (more := file.read(_FIRST_READ)):
-                    break
-                content += unpacker.decompress(more)
-            head, block = content[:head_end].decode("utf-8", "replace"), head_end + 4
+            member = _Member(file)
+            block = member.after_blank_line(0)
+            head = member.content[:block].decode("utf-8", "replace")
             fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.split("\r\n")[1:])}
             row = {c: fields.get(h) for c, h in _HEADERS.items()}
             row |= {c: row[c] and row[c].strip("<>") for c in ("record_id", "refers_to")}
             row["payload_digest"] = row["payload_digest"] and row["payload_digest"].removeprefix("sha1:")
             wanted = self._wanted(row)
             load = wanted and self.payload and row["record_type"] == "response"
-            if length is None or load:
-                parts = [content]
-                while not unpacker.eof and (more := file.read(1 << 20)):
-                    parts.append(unpacker.decompress(more))
-                content = b"".join(parts)
-                length = length or file.tell() - len(unpacker.unused_data) - at
-            at += length
+            if member.length is None or load:
+                member.unpack()
+            at += member.length
             if not wanted:
                 continue
             size = int(fields.get("content-length", 0))
-            http_end = content.find(b"\r\n\r\n", block) + 4 if "http" in fields.get("content-type", "") else block
-            http = content[block:http_end].decode("latin-1").lower()
+            http_end = member.after_blank_line(block) if "http" in fields.get("content-type", "") else block
+            http = member.content[block:http_end].decode("latin-1").lower()
             stated = http.partition("content-length:")[2].partition("\r\n")[0].strip()
             row["payload_bytes"] = int(stated) if stated else block + size - http_end
-            row["payload"] = content[http_end : block + size] if load else None
+            row["payload"] = member.content[http_end : block + size] if load else None
             if load and row["payload_digest"] and digest(row["payload"]) != row["payload_digest"]:
                 raise ValueError(f"{row['record_id']}: the payload does not match its digest")
             yield row

@@ -1,12 +1,16 @@
 """Classifiers, tokens, archives and URL rules.  All texts and pages are made up for the tests."""
 
+import gzip
+import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import EqualTo
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -90,6 +94,48 @@ def test_archives_return_what_was_written(spark, tmp_path):
     assert skipped.where("payload is not null").count() == 0 and skipped.count() == 6
 
 
+def test_unwanted_records_stay_packed(spark, tmp_path, monkeypatch):
+    noise = random.Random(1).randbytes(60_000).hex()
+    row = {"record_id": "a", "record_type": "response", "target_uri": "http://x.org", "payload_digest": hashlib.sha1(noise.encode()).hexdigest()}
+    record = warc._record(row | {"refers_to": None, "payload": noise.encode(), "payload_bytes": len(noise)})
+    # One record as this library writes it, between two without their length, as other tools do.
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(record) + warc._member(record) + gzip.compress(record))
+    (tmp_path / "b.warc.gz").write_bytes(warc._member(record) * 20)
+    unpacked, unpacker = [], zlib.decompressobj
+
+    class Counting:
+        def __init__(self, bits):
+            self.inner = unpacker(bits)
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def decompress(self, *given):
+            unpacked.append(self.inner.decompress(*given))
+            return unpacked[-1]
+
+    monkeypatch.setattr(warc.zlib, "decompressobj", Counting)
+
+    def read(*tests):
+        reader = warc.WarcReader(str(tmp_path), True)
+        assert list(reader.pushFilters(tests)) == []
+        unpacked.clear()
+        return [[x for batch in reader.read(part) for x in batch["payload"].to_pylist()] for part in reader.partitions()]
+
+    assert read() == [[noise.encode()] * 3, [noise.encode()] * 20]
+    (tmp_path / "a.warc.gz").unlink()
+    assert read(EqualTo(("record_type",), "revisit")) == [[]]
+    assert sum(map(len, unpacked)) <= 20 * 1024
+
+
+def test_archived_pages_state_their_digests(spark, tmp_path):
+    pages = [(1, "http://a.org", "abc"), (2, "http://b.org", "abc"), (3, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = {tuple(r)[:5] for r in warc.archived_pages(spark, str(tmp_path)).collect()}
+    abc, empty = "VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5", "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
+    assert found == {(1, 3, abc, "response", None), (2, 3, abc, "revisit", 1), (3, 0, empty, "response", None)}
+
+
 def test_rules_and_cascade(spark):
     urls = [None, "no scheme", "HTTP://A.Example.ORG/es/x?y", "http://example.org", "http://badexample.org/es/1", "x://example.org/en/12#f", "x://a.com/de/", "x://com/fr/", "x://b.net/"]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, rule string")
