@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators import analytics as A
-from stallbook.operators import baskets, exports, subjects
+from stallbook.operators import baskets, exports, recommend, subjects
 from stallbook.operators import reports as R
 from stallbook.session import new_run_dir, stored
 from stallbook.sources.tables import read_table, read_tables
@@ -123,6 +123,10 @@ def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
     return baskets.products_bought_together(_t(spark, base, "order_lines"))
 
 
+def recommend_products(spark: SparkSession, base: str) -> DataFrame:
+    return recommend.recommend_products(*[_t(spark, base, name) for name in ("ratings", "order_lines", "shop_orders")])
+
+
 def complaint_subject_activity(spark: SparkSession, base: str) -> DataFrame:
     names = ["complaints", "archived_complaints", "listings", "comments", "order_lines"]
     return subjects.complaint_subject_activity(*[_t(spark, base, name) for name in names])
