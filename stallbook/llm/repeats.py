@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from stallbook.llm.batches import Piece, mixed, pieces, power, prefix_sums, span_hashes
 from stallbook.session import stored
 
-_INNER = 32  # bytes of an inner fingerprint
+_INNER = 32  # bytes of an inner fingerprint, at first
 _LONGEST = 256  # strings in a stretch
 _INDEX_BYTES = 1 << 20
-#: Keys with more different stretches are resolved string by string.
+#: Keys with more different stretches are split by longer fingerprints.
 _CROWDED = 4096
 
 
-def stretches(piece: Piece, length: int) -> tuple[np.ndarray, ...]:
+def stretches(piece: Piece, length: int, inner: int = _INNER) -> tuple[np.ndarray, ...]:
     """Key, content hash, first byte, number of strings and looseness of each stretch of a piece.
 
     A stretch is loose if its key's fingerprint stands in it more than once,
@@ -38,7 +38,7 @@ def stretches(piece: Piece, length: int) -> tuple[np.ndarray, ...]:
     n = len(piece.data) - length + 1
     if n <= 0:
         return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2 + (np.zeros(0, bool),)
-    inner = min(_INNER, length)
+    inner = min(inner, length)
     sums = prefix_sums(piece.data)
     prints = mixed((sums[inner:] - sums[:-inner]) * power("down", len(sums) - inner))
     wanted = length - inner + 1
@@ -143,11 +143,11 @@ def repeated(contents: list[bytes], length: int) -> Iterator[tuple[int, int, int
 _MARKS = "key bigint, content bigint, first int, last int"
 
 
-def _find_stretches(length: int):
+def _find_stretches(length: int, inner: int):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch["text"]):
-                key, content, start, size, loose = stretches(piece, length)
+                key, content, start, size, loose = stretches(piece, length, inner)
                 row = np.searchsorted(piece.ends, start, "right") - 1
                 at = pa.array(row + piece.first)
                 yield pa.RecordBatch.from_arrays(
@@ -202,25 +202,7 @@ def _search(length: int):
     return search
 
 
-def _each_string(length: int):
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch["bytes"]):
-                size = np.diff(piece.ends) - length + 1
-                row = np.repeat(np.arange(piece.rows), size)
-                offset = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-                start = piece.ends[row] + offset
-                at = pa.array(row + piece.first)
-                strings = span_hashes(prefix_sums(piece.data), start, start + length).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["key"].take(at), batch["content"].take(at), pa.array(offset.astype(np.int32)), pa.array(strings)],
-                    ["key", "content", "first", "string"],
-                )
-
-    return strings
-
-
-def repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def repeats(docs: DataFrame, length: int = 200, crowded: int = _CROWDED) -> DataFrame:
     """``doc_id``, ``version`` and ``spans``: the bytes of each text covered by a string that occurs again.
 
     ``spans`` is a list of ``first`` and ``last`` (exclusive) bytes, not yet
@@ -228,9 +210,20 @@ def repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     apart, while repeated rows are repeats of each other.  Null texts and
     texts shorter than ``length`` have none and are left out.
     """
+    spans = _repeated_strings(docs, length, _INNER, crowded)
+    return spans.groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", (F.col("last") + (length - 1)).alias("last"))).alias("spans"))
+
+
+def _repeated_strings(docs: DataFrame, length: int, inner: int, crowded: int) -> DataFrame:
+    """``doc_id``, ``version``, ``first`` and ``last`` (exclusive) of runs of places where repeated strings start.
+
+    A key that too many different stretches share is split: their bytes are
+    searched like texts, by fingerprints of twice the length.  Once those are
+    as long as the strings, a key stands for one string and has no more to split.
+    """
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").where(F.octet_length("text") >= length)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = texts.mapInArrow(_find_stretches(length), f"doc_id {id_type}, version bigint, key bigint, content bigint, start int, size int, loose boolean")
+    found = texts.mapInArrow(_find_stretches(length, inner), f"doc_id {id_type}, version bigint, key bigint, content bigint, start int, size int, loose boolean")
     found = stored(found, "repeats")
     keys = found.groupBy("key").agg(
         F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"), F.max("loose").alias("loose")
@@ -248,20 +241,21 @@ def repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     supply = texts.withColumn("id", F.struct("doc_id")).join(wanted, ["id", "version"]).dropDuplicates(["id", "version"])
     contents = stored(supply.select("text", "wanted").mapInArrow(_cut_out(length), "key bigint, content bigint, bytes binary"), "repeats")
 
-    crowded = stored(kinds.groupBy("key").count().where(F.col("count") > _CROWDED).select("key"), "repeats")
-    few = contents.join(crowded, "key", "anti").repartition("key").sortWithinPartitions("key")
-    marks = few.mapInArrow(_search(length), _MARKS)
-    if not crowded.isEmpty():
-        strings = stored(contents.join(crowded, "key").mapInArrow(_each_string(length), "key bigint, content bigint, first int, string bigint"), "repeats")
-        again = strings.groupBy("string").count().where(F.col("count") > 1)
-        marks = marks.unionByName(strings.join(again, "string").select("key", "content", "first", (F.col("first") + 1).alias("last")))
+    full = stored(kinds.groupBy("key").count().where(F.col("count") > crowded).select("key"), "repeats")
+    if inner >= length or full.isEmpty():
+        few, split = contents, None
+    else:
+        few, split = contents.join(full, "key", "anti"), contents.join(full, "key", "semi")
+    marks = few.repartition("key").sortWithinPartitions("key").mapInArrow(_search(length), _MARKS)
+    if split is not None:
+        split = split.select(F.struct("key", "content").alias("doc_id"), F.col("bytes").alias("text"))
+        marks = marks.unionByName(_repeated_strings(split, length, 2 * inner, crowded).select("doc_id.*", "first", "last"))
     marks = stored(marks, "repeats")
 
     whole = kinds.where("n > 1").select("key", "content", F.lit(0).alias("first"), F.col("at.size").alias("last"))
     parts = marks.join(kinds.where("n = 1").select("key", "content"), ["key", "content"], "semi").unionByName(whole)
     spans = shared.where("not alike").join(parts, ["key", "content"]).select("doc_id", "version", F.col("start") + F.col("first"), F.col("start") + F.col("last"))
-    spans = spans.union(shared.where("alike").select("doc_id", "version", "start", F.col("start") + F.col("size"))).toDF("doc_id", "version", "first", "last")
-    return spans.groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", (F.col("last") + (length - 1)).alias("last"))).alias("spans"))
+    return spans.union(shared.where("alike").select("doc_id", "version", "start", F.col("start") + F.col("size"))).toDF("doc_id", "version", "first", "last")
 
 
 def _kept(texts: pa.Array, spans: pa.Array) -> Iterator[tuple[int, int, int, bytes]]:

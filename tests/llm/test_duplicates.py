@@ -87,14 +87,14 @@ def test_one_row_of_each_group_stays_when_ids_are_missing_or_repeat(spark):
     assert Counter(r for r in kept if r[0] != 1) == Counter(want)
 
 
-def test_repeats_equal_brute_force(docs, texts):
-    length = 60
+@pytest.mark.parametrize(("length", "crowded"), [(60, 4096), (60, 0), (80, 1)])
+def test_repeats_equal_brute_force(docs, texts, length, crowded):
     raw = {i: (t or "").encode() for i, t in texts}
     times = Counter(b[k : k + length] for b in raw.values() for k in range(len(b) - length + 1))
     want = {}
     for i, b in raw.items():
         want[i] = {p for k in range(len(b) - length + 1) if times[b[k : k + length]] > 1 for p in range(k, k + length)}
-    found = {r.doc_id: {p for s in r.spans for p in range(s.first, s.last)} for r in repeats.repeats(docs, length).collect()}
+    found = {r.doc_id: {p for s in r.spans for p in range(s.first, s.last)} for r in repeats.repeats(docs, length, crowded).collect()}
     assert {i: found.get(i, set()) for i in raw} == want
 
 
