@@ -41,6 +41,21 @@ def _scored(spark, module, label, sf):
     return found.select(F.avg(((F.col("score") >= 0.5).cast("int") == F.col(label)).cast("int"))).first()[0]
 
 
+def test_quality_score_equals_the_sum_over_all_pairs():
+    rng = np.random.default_rng(1)
+    texts, lengths = pa.array(["a b b c", "", "Dd 12\n é a"]), np.array([7.0, 0.0, 9.0])
+    counts, stats = quality.features(texts, lengths)
+    shapes = (1 << quality.BITS, 1), (1 << quality.BITS, quality.SIZE), (stats.shape[1], 1), (stats.shape[1], quality.SIZE)
+    weight, vectors, stat_weight, stat_vectors = (rng.normal(size=x) * 0.3 for x in shapes)
+    centre, spread = stats.mean(0), stats.std(0) + 1
+    model = quality.Quality(weight, vectors, stat_weight, stat_vectors, centre, spread, 0.2)
+    inputs = np.column_stack([counts.forward(np.eye(len(counts.names)), 0, 3), (stats - centre) / spread])
+    w, v = np.concatenate([weight[counts.names], stat_weight])[:, 0], np.concatenate([vectors[counts.names], stat_vectors])
+    for x, score in zip(inputs, quality.scores(texts, lengths, model), strict=True):
+        pairs = sum(v[i] @ v[j] * x[i] * x[j] for i in range(len(x)) for j in range(i))
+        assert score == pytest.approx(1 / (1 + np.exp(-(0.2 + w @ x + pairs))), rel=1e-4)
+
+
 def test_held_out_accuracy(spark):
     sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     assert _scored(spark, quality, "quality", sf) > 0.95
