@@ -1,17 +1,21 @@
 """Change rules over a stream, with the state of each key kept by Spark.
 
-Every line or complaint has its current row in the state store, so a
-micro-batch reads and writes only the keys that it changes.  State, progress
+Every line or complaint that was changed has its current row in the state
+store; the others stay in their table until a change names them.  State, progress
 and the files of outcomes share one checkpoint: a run that stops anywhere is
 resumed without losing or repeating a change.
 """
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor
 
@@ -22,7 +26,8 @@ class ChangeRule(StatefulProcessor):
     """Applies one key's changes in ``seq`` order to its row.
 
     ``step`` maps the row (a dict, or None) and a change to an outcome and the
-    new row.  A copy of a change that was seen before gives nothing; any other
+    new row.  Changes bring the row as it was before the first of them in
+    ``stored``.  A copy of a change that was seen before gives nothing; any other
     change that comes after a later one of its key is refused as
     'stale_change'.
     """
@@ -30,6 +35,9 @@ class ChangeRule(StatefulProcessor):
     def __init__(self, step: Callable, row: T.StructType, outcome: list[str]):
         self.step, self.schema, self.outcome = step, row, outcome
         self.fields = row.fieldNames()
+        # Spark also loads the rule in a process that lacks the session's added files, so it is sent whole.
+        for module in {__name__, step.__module__}:
+            cloudpickle.register_pickle_by_value(sys.modules[module])
 
     def init(self, handle) -> None:
         there = T.StructField("there", T.BooleanType())
@@ -37,16 +45,14 @@ class ChangeRule(StatefulProcessor):
         self.row = handle.getValueState("row", T.StructType([there, last, *self.schema.fields]))
         self.seen = handle.getMapState("seen", T.StructType([T.StructField("seq", T.LongType())]), T.StructType([there]))
 
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.row.update((True, None, *[initialState[f] for f in self.fields]))
-
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        last, row = None, None
+        changes = sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+        last, row = None, changes[0]["stored"]
         if self.row.exists():
             there, last, *values = self.row.get()
             row = dict(zip(self.fields, values, strict=True)) if there else None
         changed = False
-        for change in sorted((r.asDict() for r in rows), key=lambda r: r["seq"]):
+        for change in changes:
             seq = change["seq"]
             if self.seen.containsKey((seq,)):
                 continue
@@ -65,25 +71,51 @@ class ChangeRule(StatefulProcessor):
         pass
 
 
+@contextmanager
+def _state_settings(spark: SparkSession):
+    """Settings for queries started here.
+
+    Only RocksDB holds several values per key.  Each micro-batch opens the
+    state of every partition, so there are no more of these than two per core.
+    """
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def decide(changes: DataFrame, initial: DataFrame, key: list[str], step: Callable, outcome: str, out_dir: str, one_batch: bool = False) -> DataFrame:
     """Streams ``changes`` through ``step``, and returns all outcomes written so far.
 
-    ``initial`` has one row per key that exists before the first change;
+    ``initial`` has one row per key that exists before the first change, and
+    must be the same in every run with this folder;
     ``outcome`` names the columns to write.  Runs until no changes are left,
     or for one micro-batch only.  The next run with this folder goes on there.
     """
     fields = T.StructType.fromDDL(outcome)
-    found = changes.groupBy(*key).transformWithState(
-        ChangeRule(step, initial.schema, fields.fieldNames()), fields, "Append", "None", initial.groupBy(*key)
+    stored = initial.select(*key, F.struct(*initial.columns).alias("stored"))
+    found = changes.join(stored, key, "left").groupBy(*key).transformWithState(
+        ChangeRule(step, initial.schema, fields.fieldNames()), fields, "Append", "None"
     )
     writer = found.writeStream.format("parquet").option("checkpointLocation", f"{out_dir}/_checkpoint")
     if one_batch:
         # The second micro-batch would start a day later.
-        query = writer.trigger(processingTime="1 day").start(f"{out_dir}/outcomes")
+        with _state_settings(changes.sparkSession):
+            query = writer.trigger(processingTime="1 day").start(f"{out_dir}/outcomes")
         while query.isActive and query.lastProgress is None:
             time.sleep(0.1)
         query.stop()
     else:
-        query = writer.trigger(availableNow=True).start(f"{out_dir}/outcomes")
+        with _state_settings(changes.sparkSession):
+            query = writer.trigger(availableNow=True).start(f"{out_dir}/outcomes")
     run_to_end(query)
     return changes.sparkSession.read.schema(fields).parquet(f"{out_dir}/outcomes")

@@ -2,13 +2,20 @@
 
 import datetime as dt
 import random
+import subprocess
+import sys
+from decimal import Decimal
 
 import pytest
+from pyspark import cloudpickle
+from pyspark.sql import types as T
 from test_line_flow import made_up_feed
 
 from stallbook.operators import changes as CH
 from stallbook.plans import streams
 from stallbook.sources.tables import SCHEMAS, read_table, table_path
+from stallbook.streaming import steps
+from stallbook.streaming.keyed_state import ChangeRule
 
 START = dt.date(2019, 1, 1)
 
@@ -96,3 +103,49 @@ def test_order_totals_in_one_or_many_batches(spark, sf001, tmp_path):
             feed.where(part).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
         assert sorted(map(tuple, streams.stream_order_totals(spark, sf001, str(tmp_path / name)).collect())) == want
     batch.release()
+
+
+@pytest.fixture
+def plain_store(spark):
+    """The session names Spark's default state store, which holds one value per key."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(name, default)
+    yield
+    assert spark.conf.get(name) == default
+    spark.conf.set(name, before)
+
+
+@pytest.mark.parametrize("job", ["line_status", "line_status_in_two_runs", "complaints", "order_totals"])
+def test_sessions_with_the_default_state_store(spark, plain_store, tmp_path, job):
+    base, landing, state = (str(tmp_path / x) for x in ("tables", "landing", "state"))
+    complaint = {"complaint_id": 1, "status": "pending", "user_id": 5, "date_filed": START}
+    _store(
+        spark, base, order_lines=[("s", 1, START, 10, 1, "being processed", START, None)], users=[(5, "u", "x")],
+        complaints=[tuple(complaint.get(c) for c in SCHEMAS["complaints"].fieldNames())], employees=[(7, "e", "x", None)],
+        shop_orders=[(10, START, "a", None, None, 5)], price_history=[("s", 1, START, Decimal(2), None)], listings=[("s", 1, 3, Decimal(1))],
+    )
+    line = dict(shop_name="s", product_id=1, price_start=START, order_id=10, target_table="order_lines", change_date=START)
+    status = dict(line, op="update", set_columns=["status"])
+    handled = dict(op="update", target_table="complaints", change_date=START, complaint_id=1, set_columns=["status", "employee_id"])
+    _land(
+        spark, landing, [dict(status, seq=1, new_status="shipped"), dict(handled, seq=2, new_status="being handled", new_employee_id=7)],
+        [dict(status, seq=3, new_status="delivered"), dict(line, seq=4, op="delete")],
+    )
+    if job == "complaints":
+        assert [(r.seq, r.accepted, r.status) for r in streams.stream_complaints(spark, base, landing).collect()] == [(2, True, "being handled")]
+    elif job == "order_totals":
+        assert [tuple(r) for r in streams.stream_order_totals(spark, base, landing).collect()] == [(10, 0, 0)]
+    else:
+        if job == "line_status_in_two_runs":
+            assert [r.seq for r in streams.stream_line_status(spark, base, landing, state, one_batch=True).collect()] == [1]
+        found = streams.stream_line_status(spark, base, landing, state).collect()
+        assert sorted((r.seq, r.status) for r in found) == [(1, "shipped"), (3, "delivered")]
+
+
+@pytest.mark.parametrize("step", [steps.line_status_step, steps.line_cost_step, steps.complaint_step])
+def test_rules_load_where_the_library_is_not_installed(step):
+    rule = cloudpickle.dumps(ChangeRule(step, T.StructType(), ["seq"]))
+    load = "import sys; from pyspark import cloudpickle; cloudpickle.load(sys.stdin.buffer); assert 'stallbook' not in sys.modules"
+    subprocess.run([sys.executable, "-I", "-c", load], input=rule, check=True)
