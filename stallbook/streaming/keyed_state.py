@@ -72,7 +72,7 @@ class ChangeRule(StatefulProcessor):
 
 
 @contextmanager
-def _state_settings(spark: SparkSession):
+def state_settings(spark: SparkSession):
     """Settings for queries started here.
 
     Only RocksDB holds several values per key.  Each micro-batch opens the
@@ -109,13 +109,13 @@ def decide(changes: DataFrame, initial: DataFrame, key: list[str], step: Callabl
     writer = found.writeStream.format("parquet").option("checkpointLocation", f"{out_dir}/_checkpoint")
     if one_batch:
         # The second micro-batch would start a day later.
-        with _state_settings(changes.sparkSession):
+        with state_settings(changes.sparkSession):
             query = writer.trigger(processingTime="1 day").start(f"{out_dir}/outcomes")
         while query.isActive and query.lastProgress is None:
             time.sleep(0.1)
         query.stop()
     else:
-        with _state_settings(changes.sparkSession):
+        with state_settings(changes.sparkSession):
             query = writer.trigger(availableNow=True).start(f"{out_dir}/outcomes")
     run_to_end(query)
     return changes.sparkSession.read.schema(fields).parquet(f"{out_dir}/outcomes")
