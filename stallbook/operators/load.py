@@ -7,61 +7,47 @@ a rejected set that says which step and rules refused it.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.operators.checks import broken_rules, row_rules
 from stallbook.sources.tables import KEYS, LINE_KEY, REFERENCES, VERSION_KEY
 
 
-def split_table(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame]):
-    """Backfill rules for one table: returns ``(accepted, rejected)``.
+def checked_rows(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame], keep: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
+    """Backfill rules for one table: every row with the first ``step`` that refuses it and the ``rules`` it breaks there.
 
     1 row rules; 2 exact repeats keep one copy; 3 keys held by several
     remaining rows reject all of them; 4 references against accepted
-    parents.  ``rejected`` has the table's columns plus ``step`` and ``rules``.
+    parents.  Accepted rows have no step.  ``keep(name, rows)`` stores the
+    references without a parent and reads them back: they are few, so whole
+    rows are only moved once, to their key.
     """
-    cols = df.columns
+    cols, key = df.columns, KEYS[table]
     tagged = df.withColumn("rules", broken_rules(row_rules(table)))
-    bad_rows = tagged.filter(F.size("rules") > 0).withColumn("step", F.lit(1))
+    bad = tagged.filter(F.size("rules") > 0).withColumn("step", F.lit(1))
     good = tagged.filter(F.size("rules") == 0).drop("rules")
 
-    copies = good.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    repeats = copies.filter(F.col("_n") > 1).select(
-        *cols, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_i")
-    ).drop("_i").withColumn("step", F.lit(2)).withColumn("rules", F.array(F.lit("duplicate_row")))
-    unique = copies.drop("_n")
-
-    key = KEYS[table]
-    shared = unique.groupBy(*key).agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") > 1).select(*key)
-    key_clash = unique.join(shared, key, "left_semi").withColumn("step", F.lit(3)).withColumn(
-        "rules", F.array(F.lit("duplicate_key"))
-    )
-    keyed = unique.join(shared, key, "left_anti")
-
-    missing = F.array().cast("array<string>")
-    checked = keyed
+    unique = good.repartition(*key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    unique = unique.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+    missing = []
     for i, ref in enumerate(r for r in REFERENCES if r.child == table and r.parent in accepted_parents):
         c = list(ref.child_cols)
-        parent = accepted_parents[ref.parent].select(
-            *[F.col(p).alias(x) for p, x in zip(ref.parent_cols, c)]
-        ).distinct().withColumn(f"_p{i}", F.lit(True))
-        any_null = reduce(lambda a, b: a | b, [F.col(x).isNull() for x in c])
-        checked = checked.join(parent, c, "left").withColumn(
-            f"_m{i}", F.when(~any_null & F.col(f"_p{i}").isNull(), F.lit(f"missing_parent:{ref.parent}"))
-        ).drop(f"_p{i}")
-        missing = F.when(F.col(f"_m{i}").isNotNull(), F.array_union(missing, F.array(F.col(f"_m{i}")))).otherwise(missing)
-    checked = checked.withColumn("rules", missing).select(*cols, "rules")
-    accepted = checked.filter(F.size("rules") == 0).select(*cols)
-    orphans = checked.filter(F.size("rules") > 0).withColumn("step", F.lit(4))
+        parent = accepted_parents[ref.parent].select(*[F.col(p).alias(x) for p, x in zip(ref.parent_cols, c)])
+        orphaned = keep(f"missing_{i}", good.select(*c).dropna().distinct().join(parent, c, "left_anti"))
+        unique = unique.join(orphaned.withColumn(f"_m{i}", F.lit(f"missing_parent:{ref.parent}")), c, "left")
+        missing.append(F.col(f"_m{i}"))
+    missing = F.array_compact(F.array(*missing)) if missing else F.array().cast("array<string>")
 
-    rejected = reduce(
-        DataFrame.unionByName,
-        [x.select(*cols, "step", "rules") for x in (bad_rows, repeats, key_clash, orphans)],
+    clash, repeat = F.col("_k") > 1, F.col("_copy") > 1
+    decided = unique.withColumn("_missing", missing).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n")))).select(
+        *cols,
+        F.when(repeat, 2).when(clash, 3).when(F.size("_missing") > 0, 4).alias("step"),
+        F.when(repeat, F.array(F.lit("duplicate_row"))).when(clash, F.array(F.lit("duplicate_key"))).otherwise(F.col("_missing")).alias("rules"),
     )
-    return accepted, rejected
+    return decided.unionByName(bad)
 
 
 def validate_order_lines(order_lines: DataFrame, price_history: DataFrame, shop_orders: DataFrame) -> DataFrame:

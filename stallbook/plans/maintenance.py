@@ -139,9 +139,10 @@ def historical_load(spark: SparkSession, base: str) -> DataFrame:
     stats = []
     for name in SOURCE_TABLES:
         df = read_table(spark, base, name)
-        ok, bad = L.split_table(df, name, accepted)
-        accepted[name] = _write(ok.select(*df.columns), f"{run}/{name}/accepted")
-        rejected = _write(bad, f"{run}/{name}/rejected")
+        checked = L.checked_rows(df, name, accepted, lambda part, rows, name=name: _write(rows, f"{run}/{name}/{part}"))
+        checked = _write(checked, f"{run}/{name}/checked")
+        accepted[name] = _write(checked.filter(F.col("step").isNull()).select(*df.columns), f"{run}/{name}/accepted")
+        rejected = _write(checked.filter(F.col("step").isNotNull()), f"{run}/{name}/rejected")
         n_ok, n_bad = accepted[name].count(), rejected.count()
         stats.append((name, n_ok + n_bad, n_ok, n_bad))
     report = spark.createDataFrame(stats, "table_name string, rows_read long, rows_accepted long, rows_rejected long")

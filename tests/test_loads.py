@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from compare import check_against_sql
 from conftest import duck
-from stallbook.operators.load import validate_order_lines
+from stallbook.operators.load import checked_rows, validate_order_lines
 from stallbook.plans import maintenance
 from stallbook.sources.conform import conform
-from stallbook.sources.tables import read_table, read_tables
+from stallbook.sources.tables import SCHEMAS, read_table, read_tables
 
 QUARANTINE_SQL = """
 WITH k AS (SELECT shop_name, product_id, price_start, order_id, count(*) AS n FROM order_lines GROUP BY ALL)
@@ -83,3 +83,23 @@ def test_rows_that_do_not_convert_are_kept_apart(spark, tmp_path):
     bad = [["price_start", "product_id"], ["qty"]]
     assert sorted(r.bad_columns for r in found.collect()) == [[], *bad]
     assert sorted(r.bad_columns for r in spark.read.parquet(f"{run}/quarantine").collect()) == bad
+
+
+def test_load_steps_and_whole_rows_moved_once(spark):
+    # Product rows made up for the test: a good one, a repeated one, two with one key, one without a name.
+    rows = [(1, "a"), (2, "b"), (2, "b"), (2, "b"), (3, "c"), (3, "d"), (3, "d"), (4, None)]
+    products = spark.createDataFrame([(i, n, "m", "k") for i, n in rows], SCHEMAS["products"])
+    listings = spark.createDataFrame([("s", 1, 1, 1), ("s", 9, 1, 1), ("s", 9, 1, 1)], "shop_name string, product_id long, stock_qty int, cost int")
+    listings = listings.select("shop_name", "product_id", "stock_qty", F.col("cost").cast("decimal(19,4)").alias("item_shipping_cost"))
+    checked = checked_rows(products, "products", {}, lambda name, df: df)
+    assert checked._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = sorted((r.product_id, r.step or 0, *r.rules) for r in checked.collect())
+    assert found == [
+        (1, 0), (2, 0), (2, 2, "duplicate_row"), (2, 2, "duplicate_row"),
+        (3, 2, "duplicate_row"), (3, 3, "duplicate_key"), (3, 3, "duplicate_key"), (4, 1, "not_null:name"),
+    ]
+    kept = products.where("product_id = 1")
+    found = checked_rows(listings, "listings", {"products": kept}, lambda name, df: df.localCheckpoint()).collect()
+    assert sorted((r.product_id, r.step or 0, *r.rules) for r in found) == [
+        (1, 0), (9, 2, "duplicate_row"), (9, 4, "missing_parent:products"),
+    ]
