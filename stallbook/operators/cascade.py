@@ -9,6 +9,7 @@ and adaptive execution picks the joins from their measured sizes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -138,12 +139,14 @@ def cascade_set_null(employees: DataFrame, complaints: DataFrame, employee_ids:
     return new_employees, new_complaints, cleared
 
 
-def delete_users(tables: dict[str, DataFrame], user_ids: DataFrame):
+def delete_users(tables: dict[str, DataFrame], user_ids: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda gone: gone):
     """Delete users and their ratings, replies and complaints.
 
     A user with an order is refused ('operation_forbidden'): orders may not
     be deleted.  An id missing from users is refused 'not_found'.  Returns
     ``(new_tables, report)`` with one report row per requested id.
+    ``keep`` may store the ids of deleted users and read them back: once their
+    number is known, few of them are matched without sorting the tables.
     """
     req = user_ids.select("user_id").distinct()
     known = req.join(tables["users"].select("user_id"), "user_id", "left_semi").withColumn("_known", F.lit(True))
@@ -157,7 +160,7 @@ def delete_users(tables: dict[str, DataFrame], user_ids: DataFrame):
         )
         .withColumn("accepted", F.col("reason").isNull())
     )
-    gone = decided.filter("accepted").select("user_id")
+    gone = keep(decided.filter("accepted").select("user_id"))
     owned = ["users", "ratings", "replies", "complaints"]
     per_user = reduce(
         DataFrame.unionByName,

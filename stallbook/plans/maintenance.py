@@ -82,7 +82,7 @@ def delete_users(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "delete_users")
     ids = t["users"].select("user_id").unionByName(t["shop_orders"].select("user_id"))
     ids = ids.filter(F.col("user_id") % 10 == 7).distinct()
-    new, report = K.delete_users(t, ids)
+    new, report = K.delete_users(t, ids, lambda gone: _write(gone, f"{run}/deleted"))
     report = _report(spark, report, run)
     for name, df in new.items():
         df.write.mode("overwrite").parquet(f"{run}/{name}")

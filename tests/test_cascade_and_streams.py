@@ -99,3 +99,26 @@ def test_dedup_and_counters(spark, sf001, tmp_path):
     )
     assert counts.select("change_date", "new_status", "n_changes").exceptAll(want).count() == 0
     assert counts.count() == want.count()
+
+
+def test_deleted_users_are_decided_once(spark):
+    tables = {
+        "users": spark.createDataFrame([(7,), (17,), (8,)], "user_id long"),
+        "shop_orders": spark.createDataFrame([(17,)], "user_id long"),
+        "ratings": spark.createDataFrame([(7,), (7,), (8,)], "user_id long"),
+        "replies": spark.createDataFrame([(8,)], "user_id long"),
+        "complaints": spark.createDataFrame([(7,)], "user_id long"),
+    }
+    kept = []
+
+    def keep(gone):
+        kept.append(gone.localCheckpoint())
+        return kept[-1]
+
+    ids = spark.createDataFrame([(7,), (17,), (27,)], "user_id long")
+    new, report = K.delete_users(tables, ids, keep)
+    assert [r.user_id for r in kept[0].collect()] == [7] and len(kept) == 1
+    assert sorted(map(tuple, report.collect())) == [(7, True, None, 4), (17, False, "operation_forbidden", 0), (27, False, "not_found", 0)]
+    assert {name: sorted(r.user_id for r in df.collect()) for name, df in new.items()} == {
+        "users": [8, 17], "ratings": [8], "replies": [8], "complaints": [],
+    }
