@@ -7,6 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that one task compares with each other, about.
+ROWS_PER_TASK = 500_000
+
 
 def as_date(v) -> Column:
     """A date parameter as a literal column; Columns pass through."""
@@ -27,10 +30,12 @@ def distinct_rows(df: DataFrame, cluster_by: list[str] | None = None) -> DataFra
     With ``cluster_by`` the rows are first hash-partitioned on those columns
     and deduplicated inside that partitioning, so a following join or
     aggregation on the same columns needs no second shuffle.  Only pass keys
-    that are not hot; a hot key would put its rows in one task.
+    that are not hot; a hot key would put its rows in one task.  The number
+    of partitions grows with the rows, as a task holds all of its own.
     """
     if cluster_by:
-        return df.repartition(*cluster_by).distinct()
+        parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.count() // ROWS_PER_TASK + 1)
+        return df.repartition(parts, *cluster_by).distinct()
     return df.distinct()
 
 

@@ -5,6 +5,7 @@ from compare import check_against_sql
 from conftest import duck
 
 from stallbook.operators import analytics as A
+from stallbook.operators import common
 from stallbook.sources.tables import read_tables
 
 
@@ -88,3 +89,10 @@ def test_word_count_matches_python_split(spark):
     got = [r.n for r in df.collect()]
     want = [None if t is None else len(t.split()) for t in texts]
     assert got == want
+
+
+def test_partitions_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 10)
+    rows = common.distinct_rows(spark.range(300).selectExpr("id % 100 as order_id"), ["order_id"])
+    assert rows.count() == 100
+    assert rows.rdd.getNumPartitions() == 31
