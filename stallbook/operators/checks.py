@@ -37,6 +37,9 @@ STATUS_LIMIT = 20
 PASSWORD_MIN_BYTES = 8
 PASSWORD_MAX_BYTES = 256
 
+# Rows whose keys one task compares, about.
+KEYS_PER_TASK = 1_000_000
+
 
 def _true(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
@@ -180,9 +183,17 @@ def check_date_order(tables):
 
 
 def duplicate_keys(df: DataFrame, table: str) -> DataFrame:
+    """Keys held by several rows.
+
+    Most keys differ, so a task holds nearly all that it is given: the number
+    of tasks grows with the table.
+    """
     key = KEYS[table]
+    parts = df.count() // KEYS_PER_TASK + 1
     return (
-        df.groupBy(*key)
+        df.select(*key)
+        .repartition(parts, *key)
+        .groupBy(*key)
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .filter(F.col("n_rows") > 1)
         .select(

@@ -202,3 +202,11 @@ def test_both_sides_of_each_limit(spark, name, column, fits, breaks):
     assert check({name: _one_row(spark, name, {column: fits})}).count() == 0
     found = check({name: _one_row(spark, name, {column: breaks})}).collect()
     assert len(found) == 1 and column in found[0].rule
+
+
+def test_tasks_grow_with_the_keys(spark, monkeypatch):
+    monkeypatch.setattr(C, "KEYS_PER_TASK", 10)
+    users = spark.range(300).selectExpr("id % 299 as user_id", "'n' as name", "'password' as password")
+    found = C.duplicate_keys(users, "users")
+    assert [(r.row_key, r.n_rows) for r in found.collect()] == [(["0"], 2)]
+    assert found.rdd.getNumPartitions() == 31
