@@ -106,7 +106,9 @@ def complaint_subject_activity(complaints, archived_complaints, listings, commen
         DataFrame.unionByName,
         [table.select(subject(kind, dict(zip(SUBJECT_COLUMNS[kind], key, strict=True))).alias("subject")) for kind, (table, key) in parents.items()],
     )
-    gone = asked.join(there.join(asked, "subject", "left_semi").distinct(), "subject", "left_anti").withColumn("gone", F.lit(True))
+    # Only the subjects asked for are held in memory; the tables stream past them unsorted.
+    there = there.join(asked.hint("shuffle_hash"), "subject", "left_semi").distinct()
+    gone = asked.join(there, "subject", "left_anti").withColumn("gone", F.lit(True))
     return counts.join(gone, "subject", "left").groupBy("subject_kind", "filed_month").agg(
         F.sum("n").alias("n_complaints"), F.sum(F.when(F.col("gone"), F.col("n")).otherwise(0)).alias("n_gone")
     )

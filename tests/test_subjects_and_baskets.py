@@ -23,6 +23,19 @@ def test_queries_equal_their_sql(spark, sf01):
     check_against_sql(found, con, subjects.COMPLAINT_SUBJECT_ACTIVITY_SQL)
 
 
+def test_tables_are_not_sorted_to_look_up_subjects(spark, sf001, capsys):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "-1")
+        names = ("complaints", "archived_complaints", "listings", "comments", "order_lines")
+        subjects.complaint_subject_activity(*[read_table(spark, sf001, n) for n in names]).explain()
+    finally:
+        spark.conf.set(name, before)
+    lookups = [line for line in capsys.readouterr().out.splitlines() if "LeftSemi" in line]
+    assert lookups and all("ShuffledHashJoin" in line for line in lookups)
+
+
 def test_large_baskets_are_split_without_losing_pairs(spark):
     orders = {1: range(40), 2: range(30, 50), 3: [5], 4: [5, 6]}
     rows = [("s", p, DAY, o, 1, None, None, None) for o, products in orders.items() for p in products]
