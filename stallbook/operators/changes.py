@@ -309,7 +309,8 @@ def rating_changes(
         ch = _flag(ch, order_lines.select(*LINE_KEY), LINE_KEY, "line_exists")
     else:
         ch = _flag_at(ch, order_lines.select(*LINE_KEY), line_turns, LINE_KEY, "line_exists")
-    owners = unique_orders(shop_orders.select("order_id", F.col("user_id").alias("owner_id")))
+    orders = RP.touched(shop_orders, ch, ["order_id"])
+    owners = unique_orders(orders.select("order_id", F.col("user_id").alias("owner_id")))
     ch = ch.join(owners, "order_id", "left")
 
     is_insert = F.col("op") == "insert"
@@ -349,6 +350,7 @@ def rating_changes(
     ch = ch.withColumn(
         "rating", F.when(show & visible, F.coalesce(last_rating, F.col("stored_rating")))
     ).withColumn("rating_date", F.when(show & visible, F.coalesce(last_date, F.col("stored_date"))))
+    ch = ch.persist(StorageLevel.MEMORY_AND_DISK)
     outcomes = ch.select("seq", "op", "accepted", "reason", "rating", "rating_date")
 
     final = (
@@ -361,7 +363,7 @@ def rating_changes(
     )
     schema_cols = SCHEMAS["ratings"].fieldNames()
     new_table = RP.untouched(ratings, final, RATING_KEY).unionByName(final.select(*schema_cols))
-    return ChangeResult(outcomes, new_table)
+    return ChangeResult(outcomes, new_table, cached=ch)
 
 
 def update_rating(ratings, order_lines, shop_orders, changes) -> ChangeResult:

@@ -101,7 +101,7 @@ def _prepared(spark: SparkSession, changes: DataFrame, out: str, prepare) -> Dat
         prepare(batch, earlier).write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
 
     writer = FS.unique_feed(changes).writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_prepared")
-    with KS.state_settings(spark):
+    with FS.state_settings(spark):
         query = writer.trigger(availableNow=True).start()
     FS.run_to_end(query)
     schema = spark.read.parquet(f"{out}/changes").drop("batch").schema

@@ -6,8 +6,8 @@ whose state (the seqs seen) lives in the checkpoint, so a replay is caught
 however late it comes and a restart never passes a seq twice.
 
 Counters are stateful streaming aggregations.  Change rules run once per
-micro-batch in ``foreachBatch`` against the table snapshot the previous
-batch left (see :class:`SnapshotReplay`); outputs are written under the
+micro-batch in ``foreachBatch`` against the rows that earlier batches
+left (see :class:`SnapshotReplay`); outputs are written under the
 batch id, so a batch that is run again after a failure replaces its own
 output instead of adding to it.
 """
@@ -15,6 +15,7 @@ output instead of adding to it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,28 @@ def unique_feed(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["seq"])
 
 
+@contextmanager
+def state_settings(spark: SparkSession):
+    """Settings for queries started here.
+
+    Only RocksDB holds several values per key.  Each micro-batch opens the
+    state of every partition, so there are no more of these than two per core.
+    """
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -100,10 +123,12 @@ def run_counter(spark: SparkSession, feed_dir: str, out_dir: str, build: Callabl
 class SnapshotReplay:
     """Apply a batch change rule to each micro-batch of the feed.
 
-    State is the target table as the previous batch left it, plus the last
-    applied seq per key, both written under ``out_dir`` by batch id.  A
-    change whose key already saw a higher seq is refused 'stale_change'.
-    ``rule(table, changes)`` returns a ChangeResult for one batch of changes.
+    State is the rows of every key changed so far, plus the last applied seq
+    per key, both written under ``out_dir`` by batch id.  Other rows stay in
+    the ``initial`` table, which no batch copies.  A change whose key already
+    saw a higher seq is refused 'stale_change'.
+    ``rule(table, changes)`` returns a ChangeResult for one batch of changes;
+    its table holds only the keys that these name.
     """
 
     def __init__(
@@ -138,16 +163,12 @@ class SnapshotReplay:
         last = done.agg(F.max("batch")).first()[0]
         return last
 
-    def _state(self, batch_id: int):
-        prev = self._committed_before(batch_id)
+    def _state(self, batch_id: int | None):
         schema = SCHEMAS[self.table_name]
-        if prev is None:
-            table = self.initial
-            last = self.spark.createDataFrame([], self._last_seq_schema())
-        else:
-            table = self.spark.read.schema(schema).parquet(f"{self.out}/table/batch={prev}")
-            last = self.spark.read.parquet(f"{self.out}/last_seq/batch={prev}")
-        return table, last
+        if batch_id is None:
+            return self.spark.createDataFrame([], schema), self.spark.createDataFrame([], self._last_seq_schema())
+        rows = self.spark.read.schema(schema).parquet(f"{self.out}/rows/batch={batch_id}")
+        return rows, self.spark.read.parquet(f"{self.out}/last_seq/batch={batch_id}")
 
     def _last_seq_schema(self):
         from pyspark.sql import types as T
@@ -157,14 +178,20 @@ class SnapshotReplay:
         return T.StructType([by_name[k] for k in self.key] + [T.StructField("last_seq", T.LongType())])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.select_changes(batch)
-        table, last = self._state(batch_id)
+        # The batch is computed once; all that follows reads its changes from here.
+        stored = f"{self.out}/changes/batch={batch_id}"
+        self.select_changes(batch).write.mode("overwrite").parquet(stored)
+        changes = self.spark.read.schema(SCHEMAS["table_changes"]).parquet(stored)
+        rows, last = self._state(self._committed_before(batch_id))
         marked = changes.join(last, self.key, "left")
         stale = marked.filter(F.col("seq") < F.col("last_seq")).drop("last_seq")
         fresh = marked.filter(F.col("last_seq").isNull() | (F.col("seq") >= F.col("last_seq"))).drop("last_seq")
-        result = self.rule(table, fresh)
+        named = fresh.select(*self.key).distinct()
+        unchanged = self.initial.join(named, self.key, "left_semi").join(last, self.key, "left_anti")
+        result = self.rule(unchanged.unionByName(rows.join(named, self.key, "left_semi")), fresh)
         base = f"{self.out}"
-        result.table.write.mode("overwrite").parquet(f"{base}/table/batch={batch_id}")
+        others = rows.join(named, self.key, "left_anti")
+        result.table.unionByName(others).write.mode("overwrite").parquet(f"{base}/rows/batch={batch_id}")
         if "op" in self.columns and "op" not in result.outcomes.columns:
             result.outcomes = result.outcomes.join(fresh.select("seq", "op"), "seq")
         stale_out = stale.select("seq", "op").withColumn("accepted", F.lit(False)).withColumn(
@@ -187,13 +214,9 @@ class SnapshotReplay:
         self.spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").parquet(f"{base}/commits")
 
     def run(self, feed_dir: str) -> DataFrame:
-        q = (
-            unique_feed(read_feed_stream(self.spark, feed_dir))
-            .writeStream.foreachBatch(self)
-            .option("checkpointLocation", f"{self.out}/_checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
+        writer = unique_feed(read_feed_stream(self.spark, feed_dir)).writeStream.foreachBatch(self)
+        with state_settings(self.spark):
+            q = writer.option("checkpointLocation", f"{self.out}/_checkpoint").trigger(availableNow=True).start()
         run_to_end(q)
         return self.outcomes()
 
@@ -210,5 +233,5 @@ class SnapshotReplay:
         )
 
     def latest_table(self) -> DataFrame:
-        last = self.spark.read.parquet(f"{self.out}/commits").agg(F.max("batch")).first()[0]
-        return self.spark.read.parquet(f"{self.out}/table/batch={last}")
+        rows, last = self._state(self.spark.read.parquet(f"{self.out}/commits").agg(F.max("batch")).first()[0])
+        return self.initial.join(last, self.key, "left_anti").unionByName(rows)

@@ -11,7 +11,6 @@ from __future__ import annotations
 import sys
 import time
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor
 
-from stallbook.streaming.feed_stream import run_to_end
+from stallbook.streaming.feed_stream import run_to_end, state_settings
 
 
 class ChangeRule(StatefulProcessor):
@@ -71,28 +70,6 @@ class ChangeRule(StatefulProcessor):
         pass
 
 
-@contextmanager
-def state_settings(spark: SparkSession):
-    """Settings for queries started here.
-
-    Only RocksDB holds several values per key.  Each micro-batch opens the
-    state of every partition, so there are no more of these than two per core.
-    """
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        "spark.sql.shuffle.partitions": str(partitions),
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def decide(changes: DataFrame, initial: DataFrame, key: list[str], step: Callable, outcome: str, out_dir: str, one_batch: bool = False) -> DataFrame:
     """Streams ``changes`` through ``step``, and returns all outcomes written so far.
 

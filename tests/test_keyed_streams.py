@@ -105,6 +105,33 @@ def test_order_totals_in_one_or_many_batches(spark, sf001, tmp_path):
     batch.release()
 
 
+def test_ratings_and_prices_copy_no_unchanged_rows(spark, tmp_path):
+    base, landing = str(tmp_path / "tables"), str(tmp_path / "landing")
+    _store(
+        spark, base, ratings=[("s", 1, START, order, 5, 3, START) for order in range(50)], order_lines=[("s", 1, START, order, 1, "delivered", START, START) for order in range(60)],
+        shop_orders=[(order, START, "a", None, None, 5) for order in range(60)], listings=[("s", p, 3, Decimal(1)) for p in range(50)],
+        price_history=[("s", p, START, Decimal(2), None) for p in range(50)],
+    )
+    rating = dict(shop_name="s", product_id=1, price_start=START, user_id=5, target_table="ratings", change_date=START, set_columns=["rating"])
+    price = dict(shop_name="s", product_id=7, target_table="price_history", change_date=START)
+    later = START + dt.timedelta(days=9)
+    _land(
+        spark, landing,
+        [dict(rating, seq=2, op="insert", order_id=55, new_rating=4), dict(price, seq=3, op="update", price_start=START, set_columns=["price_end"], new_price_end=START)],
+        [dict(rating, seq=4, op="insert", order_id=55, new_rating=5), dict(rating, seq=5, op="update", order_id=7, new_rating=1), dict(rating, seq=1, op="update", order_id=55, new_rating=2)],
+        [dict(rating, seq=6, op="update", order_id=55, new_rating=1), dict(price, seq=7, op="insert", price_start=later, set_columns=["price"], new_price=Decimal(3)), dict(price, seq=8, op="insert", price_start=later, set_columns=["price"], new_price=Decimal(3))],
+    )
+    wanted = {
+        "ratings": (streams.stream_ratings, {2: None, 4: "duplicate_key", 5: None, 1: "stale_change", 6: None}, [(7, 1), (55, 1)]),
+        "price_history": (streams.stream_price_versions, {3: None, 7: None, 8: "open_version"}, [(7, 2), (7, 3)]),
+    }
+    for table, (job, reasons, rows) in wanted.items():
+        out = str(tmp_path / table)
+        assert {r.seq: r.reason for r in job(spark, base, landing, out).collect()} == reasons
+        columns = ("order_id", "rating") if table == "ratings" else ("product_id", "price")
+        assert sorted(map(tuple, spark.read.parquet(f"{out}/rows/batch=2").select(*columns).collect())) == rows
+
+
 @pytest.fixture
 def plain_store(spark):
     """The session names Spark's default state store, which holds one value per key."""
