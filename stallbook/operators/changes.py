@@ -46,7 +46,7 @@ def _flag(df: DataFrame, other: DataFrame, on, name: str) -> DataFrame:
     """Adds boolean ``name``: does ``other`` hold a row matching ``on``."""
     cols = on if isinstance(on, list) else [on]
     # Only rows that a change names need to be made distinct.
-    marks = other.join(df.select(*cols).distinct(), cols, "left_semi").distinct().withColumn(name, F.lit(True))
+    marks = RP.touched(other, df, cols).distinct().withColumn(name, F.lit(True))
     # Most changes lack some key; those match nothing, and are spread over all tasks.
     lacking = reduce(or_, [F.col(c).isNull() for c in cols])
     df = df.withColumn("_spread", F.when(lacking, F.xxhash64("seq")).otherwise(0))
@@ -255,7 +255,7 @@ def with_line_facts(price_history, listings, shop_orders, changes) -> DataFrame:
 
 def totals_of_orders(order_ids: DataFrame, lines, price_history, listings) -> DataFrame:
     """Totals (as order_totals defines them) for the given distinct order ids."""
-    their_lines = distinct_rows(lines.join(order_ids, "order_id", "left_semi"))
+    their_lines = distinct_rows(RP.touched(lines, order_ids, ["order_id"]))
     return totals_for(order_ids, line_costs(their_lines, price_history, listings))
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 #: Rows that one task compares with each other, about.
 ROWS_PER_TASK = 500_000
 
+#: Most rows of a digest of keys, of 64 marks each, so that it fits in every task.
+DIGEST_ROWS = 1 << 19
+
 
 def as_date(v) -> Column:
     """A date parameter as a literal column; Columns pass through."""
@@ -39,6 +42,27 @@ def distinct_rows(df: DataFrame, cluster_by: list[str] | None = None) -> DataFra
     return df.distinct()
 
 
+def split_by_keys(table: DataFrame, keys: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` whose ``on`` ``keys`` may hold, and those whose ``on`` it surely lacks.
+
+    Every task gets a bounded digest of the keys, so no row is shuffled to
+    tell.  The first part has all rows with such a key and some others: join
+    it with the keys for an exact answer.
+    """
+
+    def place(columns: list[Column]) -> tuple[Column, Column]:
+        code = F.xxhash64(*columns)
+        return F.pmod(F.shiftright(code, 6), F.lit(DIGEST_ROWS)), F.pmod(code, F.lit(64)).cast("int")
+
+    row, mark = place([F.col(c).try_cast(table.schema[c].dataType) for c in on])
+    marks = keys.select(row.alias("_row"), F.call_function("shiftleft", F.lit(1).cast("bigint"), mark).alias("_mark"))
+    digest = marks.groupBy("_row").agg(F.bit_or("_mark").alias("_marks"))
+    row, mark = place([F.col(c) for c in on])
+    looked_up = table.withColumn("_row", row).join(F.broadcast(digest), "_row", "left")
+    may = F.coalesce(F.call_function("getbit", "_marks", mark) == 1, F.lit(False))
+    return looked_up.where(may).select(*table.columns), looked_up.where(~may).select(*table.columns)
+
+
 def unique_orders(orders: DataFrame) -> DataFrame:
     """One row per order: repeated order rows are exact copies of one another."""
     return orders.dropDuplicates(["order_id"])

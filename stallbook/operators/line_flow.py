@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.operators.replay import touched, untouched
 from stallbook.sources.feed import lists
 from stallbook.sources.tables import LINE_KEY
 
@@ -27,8 +28,7 @@ _FIELDS = ["qty", "status", "status_change_date", "delivery_date"]
 
 def _with_stored(order_lines: DataFrame, changes: DataFrame) -> DataFrame:
     """Each change with its line's stored values and the number of different stored rows."""
-    named = order_lines.join(changes.select(*LINE_KEY).distinct(), LINE_KEY, "left_semi")
-    stored = named.distinct().groupBy(*LINE_KEY).agg(
+    stored = touched(order_lines, changes, LINE_KEY).distinct().groupBy(*LINE_KEY).agg(
         F.count(F.lit(1)).alias("n_rows"), F.first(F.struct(*_FIELDS)).alias("stored")
     )
     return changes.join(stored, LINE_KEY, "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
@@ -123,5 +123,5 @@ def decide(order_lines: DataFrame, changes: DataFrame, return_days: int = RETURN
 def lines_after(order_lines: DataFrame, decided: DataFrame) -> DataFrame:
     """``order_lines`` once the accepted changes took effect; other lines stay as they are."""
     last = decided.where("accepted").groupBy(*LINE_KEY).agg(F.max_by(F.struct("op", *_FIELDS), "seq").alias("line"))
-    rest = order_lines.join(last.select(*LINE_KEY), LINE_KEY, "left_anti")
+    rest = untouched(order_lines, last, LINE_KEY)
     return rest.select(*LINE_KEY, *_FIELDS).unionByName(last.where("line.op <> 'delete'").select(*LINE_KEY, *[f"line.{c}" for c in _FIELDS]))

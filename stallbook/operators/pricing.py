@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions import days_between, mean_2dp
-from stallbook.operators.common import as_date, distinct_rows, unique_orders
+from stallbook.operators.common import as_date, distinct_rows, split_by_keys, unique_orders
 from stallbook.sources.tables import LINE_KEY, LISTING_KEY, VERSION_KEY
 
 MONEY = "decimal(19,4)"
@@ -163,6 +163,12 @@ def with_totals(shop_orders: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+def with_some_totals(shop_orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """As ``with_totals``, for totals of few orders: most rows go from their scan to the result."""
+    maybe, others = split_by_keys(shop_orders, totals, ["order_id"])
+    return others.unionByName(with_totals(maybe, totals))
+
+
 def audit_order_totals(shop_orders, order_lines, price_history, listings) -> DataFrame:
     """Orders whose stored totals differ from the recomputed ones."""
     computed = order_totals(shop_orders, order_lines, price_history, listings)

@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.common import split_by_keys
 from stallbook.sources.tables import SCHEMAS, VERSION_KEY
 
 
@@ -157,10 +158,11 @@ def complaints(table: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def touched(table: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    """Stored rows whose key some change names (a semi-join; the distinct
-    change keys are small and AQE broadcasts them when they fit)."""
-    return table.join(changes.select(*key).distinct(), key, "left_semi")
+    """Stored rows whose key some change names; few others are shuffled."""
+    return split_by_keys(table, changes, key)[0].join(changes.select(*key).distinct(), key, "left_semi")
 
 
 def untouched(table: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    return table.join(changes.select(*key).distinct(), key, "left_anti")
+    """Stored rows whose key no change names; most go from their scan to the result."""
+    maybe, others = split_by_keys(table, changes, key)
+    return others.unionByName(maybe.join(changes.select(*key).distinct(), key, "left_anti"))

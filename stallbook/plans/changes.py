@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stallbook.operators import changes as CH
 from stallbook.operators.changes import totals_of_orders
 from stallbook.operators import pricing as P
+from stallbook.operators.replay import touched
 from stallbook.session import new_run_dir, stored
 from stallbook.sources.feed import unique_changes
 from stallbook.sources.tables import LINE_KEY, read_tables
@@ -130,7 +131,7 @@ def refresh_order_totals(spark: SparkSession, base: str) -> DataFrame:
     r.outcomes.write.mode("overwrite").parquet(f"{run}/totals")
     r.release()
     totals = spark.read.parquet(f"{run}/totals")
-    P.with_totals(so, totals).write.mode("overwrite").parquet(f"{run}/shop_orders")
+    P.with_some_totals(so, totals).write.mode("overwrite").parquet(f"{run}/shop_orders")
     spark.read.parquet(f"{run}/outcomes").filter(~F.col("accepted")).write.mode("overwrite").parquet(f"{run}/rejected")
     return totals
 
@@ -178,9 +179,10 @@ def apply_change_feed(spark: SparkSession, base: str) -> DataFrame:
     line_run, line_out = write_change_result(spark, "apply_change_feed/lines", lines, "order_lines")
     new_lines = spark.read.parquet(f"{line_run}/order_lines")
     applied = good.join(line_out.where("accepted"), "seq", "left_semi")
-    touched_orders = applied.select("order_id").distinct().join(t["shop_orders"].select("order_id"), "order_id", "left_semi")
-    totals = totals_of_orders(touched_orders, new_lines, new_prices, t["listings"])
-    P.with_totals(t["shop_orders"], totals).write.mode("overwrite").parquet(f"{run}/shop_orders")
+    orders = touched(t["shop_orders"].select("order_id"), applied, ["order_id"]).distinct()
+    touched_orders = stored(orders, "apply_change_feed/touched_orders")
+    totals = stored(totals_of_orders(touched_orders, new_lines, new_prices, t["listings"]), "apply_change_feed/totals")
+    P.with_some_totals(t["shop_orders"], totals).write.mode("overwrite").parquet(f"{run}/shop_orders")
 
     turns = applied.where("op <> 'update'").select(*LINE_KEY, "seq", (F.col("op") == "insert").alias("there"))
     ratings = CH.rating_changes(t["ratings"], t["order_lines"], t["shop_orders"], good, line_turns=turns)
